@@ -13,6 +13,7 @@ from tatami.sources.tables import (
     read_tables,
 )
 
+# Year text trimmed of whitespace, as the conform step reads it.
 _TRIM = r"regexp_replace(CAST(year AS VARCHAR), '^\s+|\s+$', '', 'g')"
 
 
@@ -27,7 +28,9 @@ SELECT id,
          AS year_value,
        competition, method, stage, weight,
        CASE WHEN id IS NULL THEN 'null_id'
-            WHEN length({_TRIM}) > 0 AND NOT regexp_full_match({_TRIM}, '[0-9]+') THEN 'bad_year'
+            WHEN length({_TRIM}) > 0
+                 AND (NOT regexp_full_match({_TRIM}, '[0-9]+') OR TRY_CAST({_TRIM} AS INTEGER) IS NULL)
+              THEN 'bad_year'
        END AS reject_reason
 FROM match_entry
 """

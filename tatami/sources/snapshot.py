@@ -42,7 +42,13 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "inferSchema": "false", "mode": "FAILFAST"}
+CSV_READ_OPTIONS = {
+    **CSV_OPTIONS,
+    "emptyValue": "",
+    "multiLine": "true",
+    "inferSchema": "false",
+    "mode": "FAILFAST",
+}
 
 
 def default_snapshot_name() -> str:
