@@ -3,7 +3,9 @@
 ``parse_pages`` is a narrow transformation: each task parses its own pages with
 :func:`tatami.functions.html.table_rows` inside ``mapInArrow`` and emits one row per
 table row, so no page crosses the network and only the page's url and html columns are read
-from the scan. A page whose record table lacks a ``<tbody>`` emits one marker row with a null
+from the scan. Parsing is CPU-bound, so a scan that yields fewer partitions than the
+cluster has cores (a small page table) is spread round-robin first; a large table already
+has enough partitions and is parsed where it is read. A page whose record table lacks a ``<tbody>`` emits one marker row with a null
 ``row_pos`` so that validation can report it.
 """
 
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tatami.functions.html import table_rows
+from tatami.session import ensure_package_on_executors
 from tatami.schemas import CELL
 
 # The class of the record table on athlete pages.
@@ -82,7 +85,13 @@ def parse_pages(pages: DataFrame, table_class: str | None = None) -> DataFrame:
 
     Pages delivered twice are parsed twice; callers deduplicate the (much smaller) rows.
     """
-    return pages.select("url", "html").mapInArrow(_parser(table_class), PARSED)
+    spark = pages.sparkSession
+    ensure_package_on_executors(spark)
+    narrow = pages.select("url", "html")
+    cores = spark.sparkContext.defaultParallelism
+    if narrow.rdd.getNumPartitions() < cores:
+        narrow = narrow.repartition(cores)
+    return narrow.mapInArrow(_parser(table_class), PARSED)
 
 
 def distinct_page_rows(parsed: DataFrame) -> DataFrame:
