@@ -21,6 +21,9 @@ from tatami.sources.tables import ATHLETE_PAGES_TABLE, ROSTER_PAGES_TABLE, read_
 # Address of the records site whose pages the table folders hold.
 SITE = "https://grappling-records.example"
 
+# Page limit of a trial crawl: athletes registered beyond it are kept but not visited.
+TRIAL_LIMIT = 1000
+
 
 def _pages(spark: SparkSession, tables_dir: str):
     return (
@@ -146,10 +149,10 @@ def stub_namesakes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _snapshot_identity(spark: SparkSession, tables_dir: str, fmt: str) -> DataFrame:
+def _snapshot_identity(spark: SparkSession, tables_dir: str, fmt: str, limit: int | None = None) -> DataFrame:
     roster_pages, athlete_pages = _pages(spark, tables_dir)
     root = work_folder(spark, "snapshots")
-    name, folder = plan.extract_to_snapshot(roster_pages, athlete_pages, SITE, root, fmt=fmt)
+    name, folder = plan.extract_to_snapshot(roster_pages, athlete_pages, SITE, root, fmt=fmt, limit=limit)
     return plan.performance_by_identity(read_snapshot(spark, root, name))
 
 
@@ -163,6 +166,20 @@ def extract_snapshot_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _snapshot_identity(spark, tables_dir, "csv")
 
 
+def extract_snapshot_limited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A trial extraction visiting only the first ``TRIAL_LIMIT`` registered athletes."""
+    return _snapshot_identity(spark, tables_dir, "parquet", limit=TRIAL_LIMIT)
+
+
+def limit_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages a trial crawl visits (``url, depth``) and the athlete id that earned the visit."""
+    roster_pages, athlete_pages = _pages(spark, tables_dir)
+    found = plan.crawl(roster_pages, athlete_pages, SITE, limit=TRIAL_LIMIT)
+    built = plan.build_tables(found)
+    ids = built.athletes.filter(F.col("url") != "").groupBy("url").agg(F.min("id").alias("athlete_id"))
+    return found.reached.join(ids, "url", "left").select("url", "depth", "athlete_id")
+
+
 def extract_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crawl one discovery round per run, resuming from saved state until complete.
 

@@ -154,3 +154,66 @@ def with_saved_flag(reached: DataFrame, athlete_pages: DataFrame) -> DataFrame:
     return reached.join(saved_urls, "url", "left").select(
         "url", "depth", F.coalesce(F.col("saved"), F.lit(False)).alias("saved")
     )
+
+
+def discover_limited(roster: DataFrame, bouts: DataFrame, limit: int, max_rounds: int = 10_000) -> Discovery:
+    """Discovery for trial runs: only athletes among the first ``limit`` registered are visited.
+
+    Athletes are registered in id order: roster rows first (page, then row), then, round by
+    round, the opponents first named on the pages visited in the previous round, in order of
+    first mention; name-only opponents take positions too. A page is visited only when its
+    athlete's id is at most ``limit``. ``reached`` holds the visited URLs with their round.
+    Every registered athlete is still found by the later resolution steps; only visits are
+    limited.
+    """
+    from tatami.operators.ids import dense_ids
+
+    roster_ids = dense_ids(roster.select("page_url", "row_pos", "url"), ["page_url", "row_pos"])
+    registered = roster_ids.count()
+    visited = checkpointed(
+        roster_ids.filter(F.col("id") <= F.lit(limit)).select("url").distinct().select("url", F.lit(0).alias("depth"))
+    )
+    known_urls = checkpointed(roster.select("url").distinct())
+    known_names = None
+    rounds = [visited]
+    depth = 0
+    while registered < limit:
+        depth += 1
+        if depth > max_rounds:
+            raise RuntimeError(f"discovery did not converge in {max_rounds} rounds")
+        pages = rounds[-1].select(F.col("url").alias("page_url"))
+        mentions = bouts.join(pages, "page_url").select(
+            "opponent_url", "opponent_name", F.struct("page_url", "row_pos").alias("m")
+        )
+        linked = (
+            mentions.filter(F.col("opponent_url").isNotNull())
+            .groupBy(F.col("opponent_url").alias("key"))
+            .agg(F.min("m").alias("m"))
+            .join(known_urls.select(F.col("url").alias("key")), "key", "left_anti")
+            .select("key", "m", F.lit(True).alias("is_url"))
+        )
+        stubs = mentions.filter(F.col("opponent_url").isNull()).groupBy(
+            F.col("opponent_name").alias("key")
+        ).agg(F.min("m").alias("m"))
+        if known_names is not None:
+            stubs = stubs.join(known_names.select(F.col("name").alias("key")), "key", "left_anti")
+        fresh = linked.unionByName(stubs.select("key", "m", F.lit(False).alias("is_url")))
+        fresh = dense_ids(fresh, ["m", "is_url"], start=registered + 1)
+        count = fresh.count()
+        if count == 0:
+            break
+        registered += count
+        known_urls = checkpointed(
+            known_urls.unionByName(fresh.filter("is_url").select(F.col("key").alias("url")))
+        )
+        names = fresh.filter(~F.col("is_url")).select(F.col("key").alias("name"))
+        known_names = checkpointed(names if known_names is None else known_names.unionByName(names))
+        nxt = checkpointed(
+            fresh.filter(F.col("is_url") & (F.col("id") <= F.lit(limit))).select(
+                F.col("key").alias("url"), F.lit(depth).alias("depth")
+            )
+        )
+        if nxt.isEmpty():
+            break
+        rounds.append(nxt)
+    return Discovery(_union(rounds), len(rounds) - 1, True)

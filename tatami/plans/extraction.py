@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tatami.operators.discover import Discovery, RoundLog, discover, link_edges
+from tatami.operators.discover import Discovery, RoundLog, discover, discover_limited, link_edges
 from tatami.operators.extract import bout_rejects, bout_rows, extract_roster, parsed_record_rows
 from tatami.operators.html import RECORD_TABLE_CLASS
 from tatami.operators.resolve import (
@@ -72,13 +72,19 @@ def crawl(
     state_folder: str | None = None,
     rounds_this_run: int | None = None,
     table_class: str = RECORD_TABLE_CLASS,
+    limit: int | None = None,
 ) -> Crawl:
     """Parse the pages and discover every page reachable from the roster.
 
     With ``state_folder`` each finished discovery round is persisted there and a repeated
     call resumes after the last one; ``rounds_this_run`` bounds the rounds one call runs.
+    With ``limit`` (a trial run) only athletes among the first ``limit`` registered are
+    visited; every athlete found is still kept.
     """
     roster, record_rows, bouts = parse_sources(roster_pages, athlete_pages, base_url, table_class)
+    if limit is not None:
+        found = discover_limited(roster, bouts, limit)
+        return Crawl(roster=roster, record_rows=record_rows, bouts=bouts, discovery=found)
     log = RoundLog(roster.sparkSession, state_folder) if state_folder else None
     found = discover(roster.select("url"), link_edges(bouts), log=log, rounds_this_run=rounds_this_run)
     return Crawl(roster=roster, record_rows=record_rows, bouts=bouts, discovery=found)
@@ -118,12 +124,15 @@ def extract_to_snapshot(
     name: str | None = None,
     fmt: str = "parquet",
     state_folder: str | None = None,
+    limit: int | None = None,
 ) -> tuple[str, str]:
     """The monthly extraction: crawl, build and write a named snapshot (default: today).
 
     Rejected rows are kept beside the tables as ``rejects``. Returns ``(name, folder)``.
     """
-    built = build_tables(crawl(roster_pages, athlete_pages, base_url, state_folder=state_folder))
+    built = build_tables(
+        crawl(roster_pages, athlete_pages, base_url, state_folder=state_folder, limit=limit)
+    )
     tables = {
         "athlete": built.tables.athlete,
         "match": built.tables.match,

@@ -125,3 +125,43 @@ def crawl(roster_pages: dict[str, str], athlete_pages: dict[str, str], base: str
         matches=matches,
         visited=visited,
     )
+
+
+def crawl_limited(roster_pages: dict[str, str], athlete_pages: dict[str, str], base: str, limit: int):
+    """Visited pages and ids of a trial crawl that only visits the first ``limit`` athletes."""
+    roster = sorted(roster_rows(roster_pages, base), key=lambda r: (r[0], r[1]))
+    bouts, _ = page_bouts(athlete_pages, base)
+    by_page: dict[str, list] = {}
+    for b in bouts:
+        by_page.setdefault(b["page_url"], []).append(b)
+    ids = {}
+    for i, r in enumerate(roster, start=1):
+        ids[("roster", r[0], r[1])] = i
+    registered = len(roster)
+    urls = {r[4] for r in roster}
+    names: set[str] = set()
+    depth = {r[4]: 0 for i, r in enumerate(roster, start=1) if i <= limit}
+    frontier = sorted(depth)
+    d = 0
+    while registered < limit and frontier:
+        d += 1
+        mentions = sorted(
+            (b for u in frontier for b in by_page.get(u, [])), key=lambda b: (b["page_url"], b["row_pos"])
+        )
+        nxt = []
+        for b in mentions:
+            if b["opponent_url"] is not None:
+                if b["opponent_url"] in urls:
+                    continue
+                urls.add(b["opponent_url"])
+                registered += 1
+                ids[("url", b["opponent_url"])] = registered
+                if registered <= limit:
+                    depth[b["opponent_url"]] = d
+                    nxt.append(b["opponent_url"])
+            elif b["opponent_name"] not in names:
+                names.add(b["opponent_name"])
+                registered += 1
+                ids[("name", b["opponent_name"])] = registered
+        frontier = nxt
+    return depth, ids

@@ -212,3 +212,37 @@ def test_resume_gives_same_result(spark, scratch, handmade):
     assert perf == want["performance"]
     again = plan.crawl(rp, ap, BASE, state_folder=state)
     assert again.discovery.complete and again.reached.count() == len(want["depth"])
+
+
+@pytest.mark.parametrize("limit", [1, 2, 4, 7, 12, 60])
+def test_limited_crawl(spark, data_root, limit):
+    base = "https://grappling-records.example"
+    roster, athletes = _stored(data_root, "sf0.001")
+    depth, ids = bruteforce.crawl_limited(roster, athletes, base, limit)
+    rp = spark.read.parquet(f"{data_root}/sf0.001/roster_pages.parquet")
+    ap = spark.read.parquet(f"{data_root}/sf0.001/athlete_pages.parquet")
+    got = plan.crawl(rp, ap, base, limit=limit)
+    assert {r["url"]: r["depth"] for r in got.reached.collect()} == depth
+    built = plan.build_tables(got)
+    roster_rows = sorted(ext.extract_roster(rp, base).collect(), key=lambda r: (r["page_url"], r["row_pos"]))
+    got_ids = {}
+    by_kind = built.athletes.collect()
+    roster_ids = sorted(r["id"] for r in by_kind if r["kind"] == "roster")
+    for r, i in zip(roster_rows, roster_ids):
+        got_ids[("roster", r["page_url"], r["row_pos"])] = i
+    for r in by_kind:
+        if r["kind"] == "linked":
+            got_ids[("url", r["url"])] = r["id"]
+        elif r["kind"] == "stub":
+            got_ids[("name", r["name"])] = r["id"]
+    want = {k: v for k, v in ids.items()}
+    assert {k: v for k, v in got_ids.items() if k in want} == want
+
+
+def test_limit_one_keeps_both_roster_athletes(spark, handmade):
+    rp, ap, _ = handmade
+    got = plan.crawl(rp, ap, BASE, limit=1)
+    assert [r["url"] for r in got.reached.collect()] == [BASE + "/?p=1"]
+    built = plan.build_tables(got)
+    kinds = [r["kind"] for r in built.athletes.collect()]
+    assert kinds.count("roster") == 3
