@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from tatami.operators.resolve import (
     visited_bouts,
 )
 from tatami.sources.snapshot import write_snapshot
-from tatami.sources.storage import checkpointed
+from tatami.sources.storage import checkpointed, new_run_id
 from tatami.sources.tables import Tables
 
 
@@ -65,6 +66,39 @@ def parse_sources(
     return roster, record_rows, bouts
 
 
+def _committed_parse(
+    roster_pages: DataFrame,
+    athlete_pages: DataFrame,
+    base_url: str,
+    table_class: str,
+    state_folder: str,
+):
+    """:func:`parse_sources` whose results are kept in the crawl's state folder.
+
+    The first run parses and commits the roster and record rows; a resumed run reads them
+    back instead of parsing the pages again.
+    """
+    spark = roster_pages.sparkSession
+    folder = f"{state_folder.rstrip('/')}/parsed"
+    try:
+        done = spark.read.parquet(f"{folder}/_commits/*").orderBy("attempt").limit(1).collect()
+    except AnalysisException:
+        done = []
+    if done:
+        attempt = done[0]["attempt"]
+    else:
+        roster, record_rows, _ = parse_sources(roster_pages, athlete_pages, base_url, table_class)
+        attempt = new_run_id()
+        roster.write.parquet(f"{folder}/{attempt}/roster")
+        record_rows.write.parquet(f"{folder}/{attempt}/record_rows")
+        spark.createDataFrame([(attempt,)], "attempt STRING").coalesce(1).write.parquet(
+            f"{folder}/_commits/{attempt}"
+        )
+    roster = spark.read.parquet(f"{folder}/{attempt}/roster")
+    record_rows = spark.read.parquet(f"{folder}/{attempt}/record_rows")
+    return roster, record_rows, bout_rows(record_rows, base_url)
+
+
 def crawl(
     roster_pages: DataFrame,
     athlete_pages: DataFrame,
@@ -76,12 +110,18 @@ def crawl(
 ) -> Crawl:
     """Parse the pages and discover every page reachable from the roster.
 
-    With ``state_folder`` each finished discovery round is persisted there and a repeated
-    call resumes after the last one; ``rounds_this_run`` bounds the rounds one call runs.
+    With ``state_folder`` the parsed rows and each finished discovery round are persisted
+    there and a repeated call resumes after the last round without parsing again;
+    ``rounds_this_run`` bounds the rounds one call runs.
     With ``limit`` (a trial run) only athletes among the first ``limit`` registered are
     visited; every athlete found is still kept.
     """
-    roster, record_rows, bouts = parse_sources(roster_pages, athlete_pages, base_url, table_class)
+    if state_folder and limit is None:
+        roster, record_rows, bouts = _committed_parse(
+            roster_pages, athlete_pages, base_url, table_class, state_folder
+        )
+    else:
+        roster, record_rows, bouts = parse_sources(roster_pages, athlete_pages, base_url, table_class)
     if limit is not None:
         found = discover_limited(roster, bouts, limit)
         return Crawl(roster=roster, record_rows=record_rows, bouts=bouts, discovery=found)
