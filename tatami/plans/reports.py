@@ -7,7 +7,7 @@ once (on the match id); the counts are combined map-side before the second shuff
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tatami.functions import is_recorded_finish, is_win, percent, zero_filled
@@ -76,9 +76,10 @@ def specialists_all_methods(
 ) -> DataFrame:
     """The specialists report for every method of the dashboard's method list, in one job.
 
-    The list is :func:`common_finishes`. Method wins are counted per ``(athlete_id, method)``
-    once, and the per-athlete totals are rolled up from those counts, so the
-    performance-match join runs once for all methods instead of once per method.
+    The list is :func:`common_finishes`. Wins, matches and finishing wins are counted once
+    per ``(athlete_id, method)`` right after the performance-match join (combined map-side),
+    and the per-athlete totals are window sums over those few rows per athlete, so the
+    performance table is scanned and shuffled once for all methods.
     """
     methods = common_finishes(tables.match, min_count).select("method")
     pm = performance_methods(tables.performance.filter(F.col("athlete_id").isNotNull()), tables.match)
@@ -87,19 +88,19 @@ def specialists_all_methods(
         F.count_if(is_win("result")).alias("wins"),
         F.count_if(is_win("result") & is_recorded_finish("method")).alias("finishes_recorded"),
     )
-    totals = (
-        per_method.groupBy("athlete_id")
-        .agg(F.sum("total").alias("total"), F.sum("wins").alias("wins"),
-             F.sum("finishes_recorded").alias("finishes_recorded"))
-        .filter((F.col("finishes_recorded") > 0) & (F.col("wins") > 0))
-        .select("athlete_id", "total", "wins")
-    )
-    by_method = (
-        per_method.filter(F.col("wins") > 0)
+    athlete = Window.partitionBy("athlete_id")
+    per_id = (
+        per_method.select(
+            "athlete_id",
+            "method",
+            F.col("wins").alias("method_wins"),
+            F.sum("total").over(athlete).alias("total"),
+            F.sum("wins").over(athlete).alias("wins"),
+            F.sum("finishes_recorded").over(athlete).alias("finishes_recorded"),
+        )
+        .filter((F.col("method_wins") > 0) & (F.col("finishes_recorded") > 0))
         .join(methods, "method", "left_semi")
-        .select("athlete_id", "method", F.col("wins").alias("method_wins"))
     )
-    per_id = totals.join(by_method, "athlete_id", "inner")
     groups = athlete_groups(profiled_athletes(tables.athlete))
     joined = groups.join(per_id, groups["id"] == per_id["athlete_id"], "inner").select(
         "method",
