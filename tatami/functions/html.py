@@ -4,130 +4,183 @@ This is the only per-row Python in the library: it turns one HTML string into ro
 cells. Spark runs it inside ``mapInArrow`` over batches of pages (see
 :mod:`tatami.operators.html`); everything after it is Column expressions.
 
-The page is parsed with the standard library's ``html.parser`` into a small element tree
-that follows the lenient rules the crawled site needs: void elements such as ``<br>`` never
-take children, an end tag closes the most recent open element of that name, a stray end tag
-is ignored and character references are decoded. A cell's text is all descendant text,
-untrimmed; its ``span_text`` is the text of the first ``<span>`` inside and its ``href`` the
-``href`` of the first ``<a>`` inside, as written.
+The page is read as one stream of tags and text, with the lenient nesting rules the crawled
+site needs: void elements such as ``<br>`` never take children, an end tag closes the most
+recent open element of that name (and everything opened inside it), a stray end tag is
+ignored, and character references are decoded. A cell is a ``<td>`` inside a ``<tr>``; its
+text is all text inside it, untrimmed; its ``span_text`` is the text of the first ``<span>``
+inside it and its ``href`` the ``href`` of the first ``<a>`` inside it, as written. These are
+the answers an element tree built with the same rules gives, found without building one.
 """
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+import re
+from html import unescape
 
 # Elements that never have content or an end tag in HTML.
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
 )
 
-# Element: [tag, attrs, children]; a child is an element or a text string.
-TAG, ATTRS, CHILDREN = 0, 1, 2
-
-
-class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.root: list = ["#document", {}, []]
-        self.stack: list[list] = [self.root]
-
-    def handle_starttag(self, tag, attrs):
-        node = [tag, {k: ("" if v is None else v) for k, v in attrs}, []]
-        self.stack[-1][CHILDREN].append(node)
-        if tag not in VOID_ELEMENTS:
-            self.stack.append(node)
-
-    def handle_startendtag(self, tag, attrs):
-        node = [tag, {k: ("" if v is None else v) for k, v in attrs}, []]
-        self.stack[-1][CHILDREN].append(node)
-
-    def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i][TAG] == tag:
-                del self.stack[i:]
-                return
-
-    def handle_data(self, data):
-        self.stack[-1][CHILDREN].append(data)
-
-
-def parse_tree(html: str) -> list:
-    """The element tree of ``html``; never raises on malformed markup."""
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
-
-
-def iter_elements(node: list, tag: str):
-    """Descendant elements named ``tag``, in document order."""
-    stack = [iter(node[CHILDREN])]
-    while stack:
-        for child in stack[-1]:
-            if not isinstance(child, str):
-                if child[TAG] == tag:
-                    yield child
-                stack.append(iter(child[CHILDREN]))
-                break
-        else:
-            stack.pop()
-
-
-def first_element(node: list, tag: str, cls: str | None = None):
-    """The first descendant ``tag`` (whose class attribute equals ``cls``, if given)."""
-    for el in iter_elements(node, tag):
-        if cls is None or el[ATTRS].get("class") == cls:
-            return el
-    return None
-
-
-def text_of(node: list) -> str:
-    """All descendant text of ``node`` joined, untrimmed."""
-    parts: list[str] = []
-    stack = [iter(node[CHILDREN])]
-    while stack:
-        for child in stack[-1]:
-            if isinstance(child, str):
-                parts.append(child)
-            else:
-                stack.append(iter(child[CHILDREN]))
-                break
-        else:
-            stack.pop()
-    return "".join(parts)
+# Elements whose content is raw text up to their end tag.
+RAW_TEXT_ELEMENTS = frozenset(("script", "style"))
+
+# Comments, declarations, processing instructions and tags; everything between is text.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<![^>]*>?"
+    r"|<\?[^>]*>?"
+    r"|<(/?)([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S,
+)
+# One attribute: name, then an optional quoted or bare value.
+_ATTR = re.compile(
+    r"((?<=[\'\"\s/])[^\s/>][^\s/=>]*)(\s*=+\s*(\'[^\']*\'|\"[^\"]*\"|(?![\'\"])[^>\s]*))?(?:\s|/(?!>))*"
+)
+
 
+def attributes(text: str) -> dict[str, str]:
+    """Attributes of a start tag's inner text: names lowercased, values decoded, last wins."""
+    out: dict[str, str] = {}
+    for m in _ATTR.finditer(" " + text):
+        value = m.group(3)
+        if value is None:
+            value = ""
+        elif len(value) >= 2 and value[0] == value[-1] and value[0] in "'\"":
+            value = value[1:-1]
+        out[m.group(1).lower()] = unescape(value) if "&" in value else value
+    return out
 
-def cell_of(td: list) -> tuple[str, str | None, str | None]:
-    """``(text, span_text, href)`` of one table cell."""
-    span = first_element(td, "span")
-    link = first_element(td, "a")
-    return (
-        text_of(td),
-        None if span is None else text_of(span),
-        None if link is None else link[ATTRS].get("href"),
-    )
+
+# What an open element is to the extraction.
+_OTHER, _TABLE, _TBODY, _TR, _TD, _SPAN = range(6)
+
+
+def _discard(items: list, obj: object) -> None:
+    """Remove ``obj`` itself (not an equal item) from ``items``."""
+    for i in range(len(items) - 1, -1, -1):
+        if items[i] is obj:
+            del items[i]
+            return
 
 
 def table_rows(html: str, table_class: str | None = None):
     """Rows of cells of one page.
 
     Without ``table_class``: every ``<tr>`` of the page that has a ``<td>``. With it: the
-    ``<tr>`` rows of the ``<tbody>`` of the first ``<table>`` whose class attribute equals
-    ``table_class`` exactly. Returns ``(state, rows)`` where state is ``'ok'``, ``'no_table'``
-    or ``'no_tbody'`` and rows is a list of cell lists; ``<th>`` cells are not cells.
+    ``<tr>`` rows of the first ``<tbody>`` in the first ``<table>`` whose class attribute
+    equals ``table_class`` exactly. Returns ``(state, rows)`` where state is ``'ok'``,
+    ``'no_table'`` or ``'no_tbody'`` and rows is a list of ``(text, span_text, href)`` cell
+    lists; ``<th>`` cells are not cells.
     """
-    root = parse_tree(html)
-    scope = root
-    if table_class is not None:
-        table = first_element(root, "table", table_class)
-        if table is None:
-            return "no_table", []
-        scope = first_element(table, "tbody")
-        if scope is None:
-            return "no_tbody", []
-    rows = []
-    for tr in iter_elements(scope, "tr"):
-        tds = list(iter_elements(tr, "td"))
-        if tds:
-            rows.append([cell_of(td) for td in tds])
-    return "ok", rows
+    # 0: looking for the table; 1: in the table, before its tbody; 2: collecting rows; 3: done
+    phase = 2 if table_class is None else 0
+    saw_tbody = False
+    stack: list[list] = []  # open elements: [tag, role, payload]
+    rows: list[list] = []
+    open_rows: list[list] = []
+    open_cells: list[list] = []  # a cell: [text parts, span parts or None, href, link seen]
+    open_spans: list[list] = []
+    pos = 0
+
+    def add_text(text: str, decode: bool = True) -> None:
+        if decode and "&" in text:
+            text = unescape(text)
+        for cell in open_cells:
+            cell[0].append(text)
+        for span in open_spans:
+            span.append(text)
+
+    def close(entry: list) -> None:
+        nonlocal phase
+        role = entry[1]
+        if role == _TD:
+            _discard(open_cells, entry[2])
+        elif role == _SPAN:
+            _discard(open_spans, entry[2])
+        elif role == _TR:
+            _discard(open_rows, entry[2])
+        elif role == _TBODY or role == _TABLE:
+            phase = 3
+
+    for m in _TOKEN.finditer(html):
+        start = m.start()
+        if start < pos:
+            continue
+        if start > pos and (open_cells or open_spans):
+            add_text(html[pos:start])
+        pos = m.end()
+        name = m.group(2)
+        if name is None:
+            continue
+        tag = name.lower()
+        if m.group(1):
+            for i in range(len(stack) - 1, -1, -1):
+                if stack[i][0] == tag:
+                    for entry in reversed(stack[i:]):
+                        close(entry)
+                    del stack[i:]
+                    break
+            if phase == 3:
+                break
+            continue
+        rest = m.group(3)
+        entry = [tag, _OTHER, None]
+        if phase == 2:
+            if tag == "tr":
+                row: list = []
+                rows.append(row)
+                open_rows.append(row)
+                entry[1], entry[2] = _TR, row
+            elif tag == "td" and open_rows:
+                cell = [[], None, None, False]
+                for row in open_rows:
+                    row.append(cell)
+                open_cells.append(cell)
+                entry[1], entry[2] = _TD, cell
+            elif tag == "span" and open_cells:
+                fresh = [c for c in open_cells if c[1] is None]
+                if fresh:
+                    parts: list[str] = []
+                    for c in fresh:
+                        c[1] = parts
+                    open_spans.append(parts)
+                    entry[1], entry[2] = _SPAN, parts
+            elif tag == "a" and open_cells:
+                fresh = [c for c in open_cells if not c[3]]
+                if fresh:
+                    href = attributes(rest).get("href")
+                    for c in fresh:
+                        c[2], c[3] = href, True
+        elif phase == 0:
+            if tag == "table" and attributes(rest).get("class") == table_class:
+                entry[1] = _TABLE
+                phase = 1
+        elif phase == 1 and tag == "tbody":
+            entry[1] = _TBODY
+            saw_tbody = True
+            phase = 2
+        if tag in VOID_ELEMENTS or rest.endswith("/"):
+            close(entry)
+            if phase == 3:
+                break
+            continue
+        stack.append(entry)
+        if tag in RAW_TEXT_ELEMENTS:
+            closing = re.compile(r"</%s\s*>" % tag, re.I).search(html, pos)
+            stop = closing.start() if closing else len(html)
+            if stop > pos and (open_cells or open_spans):
+                add_text(html[pos:stop], decode=False)
+            pos = stop
+    else:
+        if pos < len(html) and (open_cells or open_spans):
+            add_text(html[pos:])
+
+    if table_class is not None and not saw_tbody:
+        return ("no_table" if phase == 0 else "no_tbody"), []
+    return "ok", [
+        [("".join(c[0]), None if c[1] is None else "".join(c[1]), c[2]) for c in row]
+        for row in rows
+        if row
+    ]

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -46,7 +47,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     partitioning, so a later join on the same key reuses it.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a reliable checkpoint runs a second job over the input; keeping the input
+    # persisted while it runs means it is computed once.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def new_run_id() -> str:
