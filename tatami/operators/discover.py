@@ -3,10 +3,15 @@
 The crawl starts from the roster's profile URLs (depth 0). Each round follows the opponent
 links printed on the pages found in the previous round; a URL gets the depth of the round
 that first reaches it, so cycles end. Each round is one join of the new frontier with the
-link graph and one anti-join with everything already reached. The link graph is
-hash-partitioned by page and saved once, so a round only moves the (smaller) frontier; every
-round's result is saved too, so the plan does not grow and a lost executor costs at most one
-round.
+link graph and one anti-join with everything already reached.
+
+The link graph is partitioned once and kept (persisted, so Spark knows its partitioning),
+so a round moves only the (much smaller) frontier, never the graph. It is partitioned by
+page and a salt taken from the linked URL, so the links of one page are spread over
+``salts`` partitions and a page with an enormous number of links cannot load one task;
+each frontier page is repeated once per salt to meet them. A lost executor recomputes its
+part of the graph from the saved parse. Every round's result is saved to the checkpoint
+folder, so the plan does not grow from round to round.
 
 With a state folder, every finished round is also written there with a commit record, and
 a later run resumes after the last committed round instead of starting again.
@@ -17,6 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,17 +92,42 @@ class RoundLog:
         return saved
 
 
+def partitioned_graph(links: DataFrame, partitions: int, salts: int) -> DataFrame:
+    """Distinct links with a ``salt`` each, partitioned by ``(page_url, salt)`` and kept.
+
+    ``links`` may repeat a pair; the salt is a function of the linked URL, so repeats meet in
+    one partition and are dropped there without a second shuffle.
+    """
+    salted = links.filter(F.col("opponent_url").isNotNull()).select(
+        "page_url", "opponent_url", F.pmod(F.xxhash64("opponent_url"), F.lit(salts)).alias("salt")
+    )
+    graph = (
+        salted.repartition(partitions, "page_url", "salt")
+        .dropDuplicates(["page_url", "salt", "opponent_url"])
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    graph.count()
+    return graph
+
+
+def _frontier_pages(frontier: DataFrame, salts: int) -> DataFrame:
+    """Frontier URLs as ``page_url``, repeated once per salt to meet every part of the graph."""
+    every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
+    return frontier.select(F.col("url").alias("page_url"), F.explode(every_salt).alias("salt"))
+
+
 def discover(
     seeds: DataFrame,
     edges: DataFrame,
     log: RoundLog | None = None,
     max_rounds: int = 10_000,
     rounds_this_run: int | None = None,
+    salts: int = 8,
 ) -> Discovery:
     """Breadth-first closure of ``seeds`` (column ``url``) over ``edges``.
 
-    ``edges`` has ``page_url, opponent_url`` and exists only for saved pages, so a reached
-    URL without a page contributes nothing. Stops when a round reaches nothing new; raises
+    ``edges`` has ``page_url, opponent_url`` (repeats allowed) and exists only for saved
+    pages, so a reached URL without a page contributes nothing. Stops when a round reaches nothing new; raises
     if ``max_rounds`` is exceeded. ``rounds_this_run`` ends the run early (resumable through
     ``log``) after that many new rounds.
     """
@@ -118,7 +149,14 @@ def discover(
             return Discovery(spark.createDataFrame([], "url STRING, depth INT"), 0, True)
         return Discovery(_union(rounds), done - 1, True)
 
-    graph = checkpointed(edges.select("page_url", "opponent_url").repartition(n, "page_url"))
+    graph = partitioned_graph(edges, n, salts)
+    try:
+        return _rounds(rounds, done, graph, n, salts, log, max_rounds, rounds_this_run)
+    finally:
+        graph.unpersist()
+
+
+def _rounds(rounds, done, graph, n, salts, log, max_rounds, rounds_this_run) -> Discovery:
     ran = 0
     while True:
         depth = done
@@ -126,15 +164,14 @@ def discover(
             raise RuntimeError(f"discovery did not converge in {max_rounds} rounds")
         if rounds_this_run is not None and ran >= rounds_this_run:
             return Discovery(_union(rounds), done, False)
-        frontier = rounds[-1].select(F.col("url").alias("page_url"))
+        frontier = _frontier_pages(rounds[-1], salts)
         reached = _union(rounds).select("url")
         fresh = (
-            frontier.join(graph, "page_url")
+            frontier.join(graph, ["page_url", "salt"])
             .select(F.col("opponent_url").alias("url"))
             .distinct()
             .join(reached, "url", "left_anti")
             .select("url", F.lit(depth).alias("depth"))
-            .repartition(n, "url")
         )
         fresh = log.commit(depth, fresh) if log is not None else checkpointed(fresh)
         done += 1

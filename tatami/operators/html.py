@@ -97,10 +97,11 @@ def parse_pages(pages: DataFrame, table_class: str | None = None) -> DataFrame:
 def distinct_page_rows(parsed: DataFrame) -> DataFrame:
     """Parsed rows with repeated deliveries of a page removed.
 
-    Copies of a page are identical, so one row per ``(url, row_pos)`` is kept. The rows are
-    hash-partitioned by url, which the deduplication and the later per-page joins share.
+    Copies of a page are identical, so one row per ``(url, row_pos)`` is kept. Copies that
+    land in the same task collapse there before the shuffle, so a page delivered very many
+    times never concentrates its copies in one task.
     """
-    return parsed.repartition("url").dropDuplicates(["url", "row_pos"])
+    return parsed.dropDuplicates(["url", "row_pos"])
 
 
 def html_table_rows(pages: DataFrame, table_class: str | None = RECORD_TABLE_CLASS) -> DataFrame:

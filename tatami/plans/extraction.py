@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tatami.operators.discover import Discovery, RoundLog, discover, discover_limited, link_edges
+from tatami.operators.discover import Discovery, RoundLog, discover, discover_limited
 from tatami.operators.extract import bout_rejects, bout_rows, extract_roster, parsed_record_rows
 from tatami.operators.html import RECORD_TABLE_CLASS
 from tatami.operators.resolve import (
@@ -126,7 +126,8 @@ def crawl(
         found = discover_limited(roster, bouts, limit)
         return Crawl(roster=roster, record_rows=record_rows, bouts=bouts, discovery=found)
     log = RoundLog(roster.sparkSession, state_folder) if state_folder else None
-    found = discover(roster.select("url"), link_edges(bouts), log=log, rounds_this_run=rounds_this_run)
+    links = bouts.select("page_url", "opponent_url")
+    found = discover(roster.select("url"), links, log=log, rounds_this_run=rounds_this_run)
     return Crawl(roster=roster, record_rows=record_rows, bouts=bouts, discovery=found)
 
 
