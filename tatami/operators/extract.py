@@ -57,7 +57,15 @@ def extract_roster(roster_pages: DataFrame, base_url: str) -> DataFrame:
 
 def parsed_record_rows(athlete_pages: DataFrame, table_class: str = RECORD_TABLE_CLASS) -> DataFrame:
     """Record-table rows of each distinct athlete page, with ``reason`` (null when valid)."""
-    parsed = distinct_page_rows(parse_pages(athlete_pages, table_class))
+    return classify_record_rows(parse_pages(athlete_pages, table_class))
+
+
+def classify_record_rows(parsed: DataFrame) -> DataFrame:
+    """Rows of :func:`parse_pages` (copies allowed) as ``page_url, row_pos, cells, reason``.
+
+    Copies of a page are dropped, then each row gets the first reason it fails, or null.
+    """
+    parsed = distinct_page_rows(parsed)
     reason = (
         F.when(F.col("row_pos").isNull(), F.lit("no_tbody"))
         .when(F.size("cells") < BOUT_CELLS, F.lit("short_row"))
@@ -128,6 +136,7 @@ __all__ = [
     "REJECT_REASONS",
     "bout_rejects",
     "bout_rows",
+    "classify_record_rows",
     "extract_bouts",
     "extract_roster",
     "parsed_record_rows",

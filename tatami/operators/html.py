@@ -89,7 +89,7 @@ def parse_pages(pages: DataFrame, table_class: str | None = None) -> DataFrame:
     ensure_package_on_executors(spark)
     narrow = pages.select("url", "html")
     cores = spark.sparkContext.defaultParallelism
-    if narrow.rdd.getNumPartitions() < cores:
+    if not narrow.isStreaming and narrow.rdd.getNumPartitions() < cores:
         narrow = narrow.repartition(cores)
     return narrow.mapInArrow(_parser(table_class), PARSED)
 

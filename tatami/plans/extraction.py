@@ -99,6 +99,19 @@ def _committed_parse(
     return roster, record_rows, bout_rows(record_rows, base_url)
 
 
+def crawl_parsed(roster_pages: DataFrame, record_rows: DataFrame, base_url: str) -> Crawl:
+    """Discovery over record rows parsed earlier (for example by the page stream).
+
+    ``record_rows`` is ``page_url, row_pos, cells, reason`` as
+    :func:`tatami.streaming.pages.read_parsed_pages` returns it.
+    """
+    roster = checkpointed(extract_roster(roster_pages, base_url))
+    record_rows = checkpointed(record_rows)
+    bouts = bout_rows(record_rows, base_url)
+    found = discover(roster.select("url"), bouts.select("page_url", "opponent_url"))
+    return Crawl(roster=roster, record_rows=record_rows, bouts=bouts, discovery=found)
+
+
 def crawl(
     roster_pages: DataFrame,
     athlete_pages: DataFrame,
