@@ -246,3 +246,25 @@ def test_limit_one_keeps_both_roster_athletes(spark, handmade):
     built = plan.build_tables(got)
     kinds = [r["kind"] for r in built.athletes.collect()]
     assert kinds.count("roster") == 3
+
+
+def test_disagreeing_pages_block_the_load_and_keep_the_published_version(spark, scratch, handmade):
+    from tatami.plans.load import load_snapshot
+    from tatami.sources.snapshot import read_snapshot
+
+    rp, ap, _ = handmade
+    built = plan.build_tables(plan.crawl(rp, ap, BASE))
+    matches = {(r["id"], r["stage"]) for r in built.tables.match.filter(F.col("id") == 21).collect()}
+    assert matches == {(21, "SF"), (21, "F")}
+    target = f"{scratch}/published-handmade"
+    clean = built.tables._replace(
+        match=built.tables.match.filter(~F.col("id").isin(10, 21)),
+        performance=built.tables.performance.filter(~F.col("match_id").isin(10, 21)),
+    )
+    assert load_snapshot(clean, target).count() == 0
+    report = {(r["check"], r["table_name"], r["key"]): r["n"] for r in load_snapshot(built.tables, target).collect()}
+    # match 10: the two pages print different methods; match 21: different stages
+    assert report == {("duplicate_key", "match", 10): 2, ("duplicate_key", "match", 21): 2}
+    published = read_snapshot(spark, target, "published")
+    assert published.match.filter(F.col("id").isin(10, 21)).count() == 0
+    assert published.match.count() == clean.match.count()

@@ -12,7 +12,10 @@ URL = "https://records.test/?p="
 
 
 def _tables(spark, athletes, bouts):
-    """``athletes``: (id, name, url); ``bouts``: (athlete_id, result, method) one match each."""
+    """Made-up tables for the test.
+
+    ``athletes``: (id, name, url); ``bouts``: (athlete_id, result, method), one match each.
+    """
     athlete = spark.createDataFrame([(i, n, "", u) for i, n, u in athletes], "id LONG, name STRING, nickname STRING, url STRING")
     match = spark.createDataFrame(
         [(k, "2020", "Open", m, "F", "ABS") for k, (_, _, m) in enumerate(bouts, start=1)],
