@@ -5,7 +5,8 @@
 table row, so no page crosses the network and only the page's url and html columns are read
 from the scan. Parsing is CPU-bound, so a scan that yields fewer partitions than the
 cluster has cores (a small page table) is spread round-robin first; a large table already
-has enough partitions and is parsed where it is read. A page whose record table lacks a ``<tbody>`` emits one marker row with a null
+has enough partitions and is parsed where it is read. Pages reach Python in Arrow batches of
+``spark.sql.execution.arrow.maxRecordsPerBatch`` rows; lower it when pages are very large. A page whose record table lacks a ``<tbody>`` emits one marker row with a null
 ``row_pos`` so that validation can report it.
 """
 
@@ -47,12 +48,27 @@ _ARROW_PARSED = pa.schema(
 )
 
 
+# Largest number of table rows sent back to Spark in one Arrow batch.
+OUTPUT_ROWS_PER_BATCH = 20_000
+
+
 def _parser(table_class: str | None):
+    def batch(urls, positions, cells, states) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(urls, pa.string()),
+                pa.array(positions, pa.int32()),
+                pa.array(cells, pa.list_(_ARROW_CELL)),
+                pa.array(states, pa.string()),
+            ],
+            schema=_ARROW_PARSED,
+        )
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            urls = batch.column("url").to_pylist()
-            htmls = batch.column("html").to_pylist()
-            out_url, out_pos, out_cells, out_state = [], [], [], []
+        out_url, out_pos, out_cells, out_state = [], [], [], []
+        for page_batch in batches:
+            urls = page_batch.column("url").to_pylist()
+            htmls = page_batch.column("html").to_pylist()
             for url, html in zip(urls, htmls):
                 state, rows = table_rows(html or "", table_class)
                 if state == "no_tbody":
@@ -60,22 +76,16 @@ def _parser(table_class: str | None):
                     out_pos.append(None)
                     out_cells.append(None)
                     out_state.append(state)
-                for pos, cells in enumerate(rows, start=1):
+                for pos, row in enumerate(rows, start=1):
                     out_url.append(url)
                     out_pos.append(pos)
-                    out_cells.append(
-                        [{"text": t, "span_text": s, "href": h} for t, s, h in cells]
-                    )
+                    out_cells.append([{"text": t, "span_text": s, "href": h} for t, s, h in row])
                     out_state.append(state)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(out_url, pa.string()),
-                    pa.array(out_pos, pa.int32()),
-                    pa.array(out_cells, pa.list_(_ARROW_CELL)),
-                    pa.array(out_state, pa.string()),
-                ],
-                schema=_ARROW_PARSED,
-            )
+                if len(out_url) >= OUTPUT_ROWS_PER_BATCH:
+                    yield batch(out_url, out_pos, out_cells, out_state)
+                    out_url, out_pos, out_cells, out_state = [], [], [], []
+        if out_url:
+            yield batch(out_url, out_pos, out_cells, out_state)
 
     return parse
 
