@@ -339,3 +339,42 @@ SELECT 'athlete' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows FROM athlete
 UNION ALL SELECT 'match', CAST(COUNT(*) AS BIGINT) FROM match_entry
 UNION ALL SELECT 'performance', CAST(COUNT(*) AS BIGINT) FROM performance
 """
+
+
+def athlete_season_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wins, finishing wins and matches per profiled athlete and season."""
+    return reports.athlete_season_records(read_tables(spark, tables_dir))
+
+
+ATHLETE_SEASON_RECORDS_SQL = f"""
+WITH c AS (
+  SELECT a.id, a.name, m.year,
+         CAST(SUM(CASE WHEN result = 'W' THEN 1 ELSE 0 END) AS BIGINT) AS wins,
+         CAST(SUM(CASE WHEN result = 'W' AND (method IS NULL OR NOT {NON_FINISH_SQL})
+                       THEN 1 ELSE 0 END) AS BIGINT) AS subs,
+         CAST(COUNT(*) AS BIGINT) AS total_matches
+  {_TRIPLES}
+  WHERE a.url <> ''
+  GROUP BY a.id, a.name, m.year)
+SELECT id, name, year, wins, subs, total_matches,
+       CAST({_pct('wins', 'total_matches')} AS DOUBLE) AS win_percent
+FROM c
+"""
+
+
+def competition_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each finishing method among each competition's finishes."""
+    return reports.competition_method_mix(read_table(spark, tables_dir, "match_entry"))
+
+
+COMPETITION_METHOD_MIX_SQL = f"""
+WITH c AS (
+  SELECT competition, method, CAST(COUNT(*) AS BIGINT) AS matches
+  FROM match_entry
+  WHERE method IS NOT NULL AND NOT {NON_FINISH_SQL}
+  GROUP BY competition, method),
+t AS (SELECT competition, SUM(matches) AS total FROM c GROUP BY competition)
+SELECT c.competition, c.method, c.matches,
+       CAST({_pct('c.matches', 't.total')} AS DOUBLE) AS share_percent
+FROM c JOIN t ON c.competition = t.competition
+"""

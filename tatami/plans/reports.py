@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tatami.functions import is_recorded_finish, is_win, percent, zero_filled
+from tatami.functions import (
+    finish_or_unrecorded,
+    is_recorded_finish,
+    is_win,
+    percent,
+    zero_filled,
+)
 from tatami.operators.aggregates import (
     athlete_groups,
     athlete_tallies,
@@ -134,3 +140,51 @@ def recorded_finish_wins(performance: DataFrame, match: DataFrame) -> DataFrame:
     """Winning performance rows whose match ended by a recorded finish (helper for audits)."""
     pm = performance_methods(performance, match)
     return pm.filter(is_win("result") & is_recorded_finish("method"))
+
+
+def athlete_season_records(tables: Tables) -> DataFrame:
+    """The wins-versus-finishes numbers per profiled athlete and season (the year as stored).
+
+    Columns ``id, name, year, wins, subs, total_matches, win_percent``; counted per joined
+    triple like :func:`athlete_records`, a win with no recorded method counting as a finish.
+    Counts are taken per ``(athlete_id, year)`` before the athlete join, combined map-side.
+    """
+    pm = (
+        tables.performance.filter(F.col("athlete_id").isNotNull())
+        .select("match_id", "athlete_id", "result")
+        .join(tables.match.select(F.col("id").alias("match_id"), "year", "method"), "match_id")
+    )
+    per_season = pm.groupBy("athlete_id", "year").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(is_win("result")).alias("wins"),
+        F.count_if(is_win("result") & finish_or_unrecorded("method")).alias("subs"),
+    )
+    groups = athlete_groups(profiled_athletes(tables.athlete))
+    joined = groups.join(per_season, groups["id"] == per_season["athlete_id"], "inner")
+    return joined.select(
+        "id",
+        "name",
+        "year",
+        (F.col("wins") * F.col("copies")).alias("wins"),
+        (F.col("subs") * F.col("copies")).alias("subs"),
+        (F.col("total") * F.col("copies")).alias("total_matches"),
+        percent("wins", "total").alias("win_percent"),
+    )
+
+
+def competition_method_mix(match: DataFrame) -> DataFrame:
+    """How matches of each competition ended: share of each recorded finishing method.
+
+    Columns ``competition, method, matches, share_percent``: match rows per competition
+    and finishing method, and their share of the competition's rows that ended by a
+    recorded finish, exact to two decimals.
+    """
+    finishes = match.filter(is_recorded_finish("method"))
+    per_method = finishes.groupBy("competition", "method").agg(F.count(F.lit(1)).alias("matches"))
+    per_competition = Window.partitionBy("competition")
+    return per_method.select(
+        "competition",
+        "method",
+        "matches",
+        percent("matches", F.sum("matches").over(per_competition)).alias("share_percent"),
+    )

@@ -26,6 +26,8 @@ CASES = [
     ("invert_results", jobs.INVERT_RESULTS_SQL),
     ("matches_without_two_sides", jobs.MATCHES_WITHOUT_TWO_SIDES_SQL),
     ("snapshot_counts", jobs.SNAPSHOT_COUNTS_SQL),
+    ("athlete_season_records", jobs.ATHLETE_SEASON_RECORDS_SQL),
+    ("competition_method_mix", jobs.COMPETITION_METHOD_MIX_SQL),
 ]
 
 
