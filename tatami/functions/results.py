@@ -10,14 +10,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_win(result: Column | str) -> Column:
-    """Exactly ``'W'``; case and spaces matter. Never null."""
-    return F.coalesce(_col(result) == F.lit("W"), F.lit(False))
+def is_win(result: Column | str, method: Column | str | None = None, target: str | None = None) -> Column:
+    """Exactly ``'W'`` (case and spaces matter), and with ``target`` a win by exactly that
+    method. Never null."""
+    win = F.coalesce(_col(result) == F.lit("W"), F.lit(False))
+    if target is None:
+        return win
+    return win & F.coalesce(_col(method if method is not None else "method") == F.lit(target), F.lit(False))
 
 
 def is_method_win(result: Column | str, method: Column | str, target: str) -> Column:
     """A win whose method equals ``target`` exactly. Never null."""
-    return is_win(result) & F.coalesce(_col(method) == F.lit(target), F.lit(False))
+    return is_win(result, method, target)
 
 
 def invert_result(result: Column | str) -> Column:

@@ -132,7 +132,7 @@ def mirror_performances(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extracted_athletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The set of athletes one crawl produces, as name, nickname and URL."""
     built = plan.build_tables(_crawl(spark, tables_dir))
-    return built.athletes.select("name", "nickname", "url").distinct()
+    return res.union_rows(built.athletes.select("name", "nickname", "url"))
 
 
 def stub_namesakes(spark: SparkSession, tables_dir: str) -> DataFrame:

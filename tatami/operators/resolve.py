@@ -138,3 +138,16 @@ def performance_table(athletes: DataFrame, own: DataFrame, mirror: DataFrame) ->
     stubs = mirror.join(stub_ids, "athlete_name", "inner")
     cols = ["match_id", "athlete_id", "result"]
     return owners.select(*cols).unionByName(stubs.select(*cols))
+
+
+def dedup_rows(df: DataFrame) -> DataFrame:
+    """Rows equal in every column kept once (a match printed on both pages is stored once)."""
+    return df.dropDuplicates()
+
+
+def union_rows(*frames: DataFrame) -> DataFrame:
+    """Set union by column name: every row of any input, each distinct row once."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.distinct()

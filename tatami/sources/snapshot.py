@@ -148,3 +148,27 @@ def read_snapshot(spark: SparkSession, root: str, name: str) -> Tables:
 def read_csv_tables(spark: SparkSession, folder: str) -> Tables:
     """Three CSV tables with headers in ``folder``, bound by header name, ids cast after reading."""
     return read_snapshot_folder(spark, folder, "csv")
+
+
+def write_parquet_snapshot(tables: Tables, root: str, name: str | None = None) -> str:
+    """Write ``tables`` as Parquet snapshot ``name`` (default: today) under ``root``; returns the name."""
+    written, _, _ = write_snapshot(
+        {"athlete": tables.athlete, "match": tables.match, "performance": tables.performance}, root, name
+    )
+    return written
+
+
+def write_csv_snapshot(tables: Tables, root: str, name: str | None = None) -> str:
+    """Write ``tables`` as CSV snapshot ``name`` (default: today) under ``root``; returns the name."""
+    written, _, _ = write_snapshot(
+        {"athlete": tables.athlete, "match": tables.match, "performance": tables.performance},
+        root,
+        name,
+        fmt="csv",
+    )
+    return written
+
+
+def read_parquet_snapshot(spark: SparkSession, root: str, name: str) -> Tables:
+    """The newest committed version of snapshot ``name`` (Parquet or CSV) under ``root``."""
+    return read_snapshot(spark, root, name)

@@ -150,3 +150,27 @@ def test_reports_run_without_python_and_scan_performance_once(spark, data_root):
     spec = reports.method_specialists(t)
     spec.write.format("noop").mode("overwrite").save()
     assert _plan(spec).count("performance.parquet") == 1
+
+
+def test_win_predicates(spark):
+    from tatami.functions import invert_result, is_finish, is_method_win, is_win
+
+    df = spark.createDataFrame(
+        [("W", "Armbar"), ("W", "armbar"), ("w", "Armbar"), ("L", None), ("NC", "Pts: 2x0"), (" W", "")],
+        "result STRING, method STRING",
+    )
+    got = df.select(
+        is_win("result").alias("w"),
+        is_win("result", "method", "Armbar").alias("wa"),
+        is_method_win("result", "method", "Armbar").alias("ma"),
+        invert_result("result").alias("inv"),
+        is_finish("method").alias("fin"),
+    ).collect()
+    assert [tuple(r) for r in got] == [
+        (True, True, True, "L", True),
+        (True, False, False, "L", True),
+        (False, False, False, "D", True),
+        (False, False, False, "W", None),
+        (False, False, False, "D", False),
+        (False, False, False, "D", True),
+    ]
