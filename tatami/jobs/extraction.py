@@ -14,7 +14,7 @@ from tatami.operators import extract as ext
 from tatami.operators import html
 from tatami.operators import resolve as res
 from tatami.plans import extraction as plan
-from tatami.sources.snapshot import read_snapshot, read_snapshot_folder
+from tatami.sources.snapshot import read_snapshot, read_snapshot_folder, write_snapshot
 from tatami.sources.storage import work_folder
 from tatami.sources.tables import ATHLETE_PAGES_TABLE, ROSTER_PAGES_TABLE, read_table
 
@@ -194,11 +194,14 @@ def extract_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
             break
     built = plan.build_tables(step)
     root = work_folder(spark, "snapshots")
-    from tatami.sources.snapshot import write_snapshot
-
     _, folder, _ = write_snapshot(
         {"athlete": built.tables.athlete, "match": built.tables.match, "performance": built.tables.performance},
         root,
         extra={"rejects": built.rejects},
     )
     return plan.performance_by_identity(read_snapshot_folder(spark, folder))
+
+
+def conflicting_match_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For matches printed differently on visited pages, which page printed which version."""
+    return res.conflicting_match_pages(_crawl(spark, tables_dir).visited_bouts())

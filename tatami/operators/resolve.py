@@ -125,6 +125,24 @@ def project_matches(vbouts: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def conflicting_match_pages(vbouts: DataFrame) -> DataFrame:
+    """Each page's version of every match that visited pages print in more than one way.
+
+    Columns ``match_id, page_url, row_pos, year, competition, method, stage, weight``. The
+    match ids with more than one distinct printed version are found with a grouped count of
+    distinct versions (combined map-side), then their bout rows are kept with a semi-join.
+    """
+    cols = ["year", "competition", "method", "stage", "weight"]
+    versions = project_matches(vbouts)
+    conflicting = (
+        versions.groupBy(F.col("id").alias("match_id"))
+        .agg(F.count(F.lit(1)).alias("versions"))
+        .filter(F.col("versions") > 1)
+        .select("match_id")
+    )
+    return vbouts.join(conflicting, "match_id", "left_semi").select("match_id", "page_url", "row_pos", *cols)
+
+
 def performance_table(athletes: DataFrame, own: DataFrame, mirror: DataFrame) -> DataFrame:
     """``match_id, athlete_id, result`` with ids of ``athletes``.
 

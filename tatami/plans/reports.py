@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tatami.functions import (
     finish_or_unrecorded,
+    is_finish,
     is_recorded_finish,
     is_win,
     percent,
@@ -131,8 +132,6 @@ def specialists_all_methods(
 
 def finish_flags(match: DataFrame) -> DataFrame:
     """Every match row with ``is_finish``: false for decisions, null for a null method."""
-    from tatami.functions import is_finish
-
     return match.select("id", "method", is_finish("method").alias("is_finish"))
 
 

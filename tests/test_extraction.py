@@ -268,3 +268,19 @@ def test_disagreeing_pages_block_the_load_and_keep_the_published_version(spark,
     published = read_snapshot(spark, target, "published")
     assert published.match.filter(F.col("id").isin(10, 21)).count() == 0
     assert published.match.count() == clean.match.count()
+
+
+def test_conflicting_match_pages(crawled):
+    got, want, _ = crawled
+    versions: dict[int, set] = {}
+    for b in want["visited"]:
+        versions.setdefault(b["match_id"], set()).add(
+            (b["year"], b["competition"], b["method"], b["stage"], b["weight"])
+        )
+    expected = sorted(
+        (b["match_id"], b["page_url"], b["row_pos"])
+        for b in want["visited"]
+        if len(versions[b["match_id"]]) > 1
+    )
+    rows = res.conflicting_match_pages(got.visited_bouts()).collect()
+    assert sorted((r["match_id"], r["page_url"], r["row_pos"]) for r in rows) == expected
