@@ -23,9 +23,11 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tatami.operators.ids import dense_ids
 from tatami.sources.storage import checkpointed, new_run_id
 
 
@@ -60,8 +62,6 @@ class RoundLog:
         self.folder = folder.rstrip("/")
 
     def _commits(self) -> list:
-        from pyspark.errors import AnalysisException
-
         try:
             rows = self.spark.read.parquet(f"{self.folder}/commits/*").collect()
         except AnalysisException:
@@ -72,7 +72,8 @@ class RoundLog:
         return [first[k] for k in sorted(first)]
 
     def load(self):
-        """``(rounds, complete)``: the committed round tables in order and the final flag."""
+        """``(tables, rounds, complete)``: the non-empty committed round tables in order, the
+        number of committed rounds, and whether the last committed round found nothing new."""
         commits = self._commits()
         tables = [
             self.spark.read.parquet(f"{self.folder}/rounds/{c['attempt']}") for c in commits if c["rows"] > 0
@@ -81,6 +82,7 @@ class RoundLog:
         return tables, len(commits), complete
 
     def commit(self, depth: int, frontier: DataFrame) -> DataFrame:
+        """Write the URLs first reached at ``depth``, then its commit record; returns them."""
         attempt = f"r{depth:06d}-{new_run_id()}"
         frontier.write.parquet(f"{self.folder}/rounds/{attempt}")
         saved = self.spark.read.parquet(f"{self.folder}/rounds/{attempt}")
@@ -127,58 +129,47 @@ def discover(
     """Breadth-first closure of ``seeds`` (column ``url``) over ``edges``.
 
     ``edges`` has ``page_url, opponent_url`` (repeats allowed) and exists only for saved
-    pages, so a reached URL without a page contributes nothing. Stops when a round reaches nothing new; raises
-    if ``max_rounds`` is exceeded. ``rounds_this_run`` ends the run early (resumable through
-    ``log``) after that many new rounds.
+    pages, so a reached URL without a page contributes nothing. Stops when a round reaches
+    nothing new and raises if ``max_rounds`` is exceeded. With ``log`` the rounds are
+    committed there and a call resumes after the last committed round; ``rounds_this_run``
+    then ends a call early, after that many new rounds.
     """
     spark = seeds.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rounds: list[DataFrame] = []
-    done = 0
-    complete = False
-    if log is not None:
-        rounds, done, complete = log.load()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rounds, done, complete = log.load() if log is not None else ([], 0, False)
     if not rounds and not complete:
-        first = seeds.filter(F.col("url").isNotNull()).select("url").distinct().select(
-            "url", F.lit(0).alias("depth")
-        )
-        first = log.commit(0, first) if log is not None else checkpointed(first)
-        rounds, done = [first], 1
+        first = seeds.filter(F.col("url").isNotNull()).select("url").distinct()
+        first = first.select("url", F.lit(0).alias("depth"))
+        rounds, done = [log.commit(0, first) if log is not None else checkpointed(first)], 1
     if complete:
         if not rounds:
             return Discovery(spark.createDataFrame([], "url STRING, depth INT"), 0, True)
         return Discovery(_union(rounds), done - 1, True)
 
-    graph = partitioned_graph(edges, n, salts)
+    graph = partitioned_graph(edges, partitions, salts)
     try:
-        return _rounds(rounds, done, graph, n, salts, log, max_rounds, rounds_this_run)
+        for ran in range(max_rounds + 1):
+            depth = done
+            if depth > max_rounds:
+                break
+            if rounds_this_run is not None and ran >= rounds_this_run:
+                return Discovery(_union(rounds), done, False)
+            fresh = (
+                _frontier_pages(rounds[-1], salts)
+                .join(graph, ["page_url", "salt"])
+                .select(F.col("opponent_url").alias("url"))
+                .distinct()
+                .join(_union(rounds).select("url"), "url", "left_anti")
+                .select("url", F.lit(depth).alias("depth"))
+            )
+            fresh = log.commit(depth, fresh) if log is not None else checkpointed(fresh)
+            done += 1
+            if fresh.isEmpty():
+                return Discovery(_union(rounds), done - 1, True)
+            rounds.append(fresh)
     finally:
         graph.unpersist()
-
-
-def _rounds(rounds, done, graph, n, salts, log, max_rounds, rounds_this_run) -> Discovery:
-    ran = 0
-    while True:
-        depth = done
-        if depth > max_rounds:
-            raise RuntimeError(f"discovery did not converge in {max_rounds} rounds")
-        if rounds_this_run is not None and ran >= rounds_this_run:
-            return Discovery(_union(rounds), done, False)
-        frontier = _frontier_pages(rounds[-1], salts)
-        reached = _union(rounds).select("url")
-        fresh = (
-            frontier.join(graph, ["page_url", "salt"])
-            .select(F.col("opponent_url").alias("url"))
-            .distinct()
-            .join(reached, "url", "left_anti")
-            .select("url", F.lit(depth).alias("depth"))
-        )
-        fresh = log.commit(depth, fresh) if log is not None else checkpointed(fresh)
-        done += 1
-        ran += 1
-        if fresh.isEmpty():
-            return Discovery(_union(rounds), done - 1, True)
-        rounds.append(fresh)
+    raise RuntimeError(f"discovery did not converge in {max_rounds} rounds")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -203,8 +194,6 @@ def discover_limited(roster: DataFrame, bouts: DataFrame, limit: int, max_rounds
     Every registered athlete is still found by the later resolution steps; only visits are
     limited.
     """
-    from tatami.operators.ids import dense_ids
-
     roster_ids = dense_ids(roster.select("page_url", "row_pos", "url"), ["page_url", "row_pos"])
     registered = roster_ids.count()
     visited = checkpointed(
