@@ -79,7 +79,7 @@ def _parser(table_class: str | None):
                 for pos, row in enumerate(rows, start=1):
                     out_url.append(url)
                     out_pos.append(pos)
-                    out_cells.append([{"text": t, "span_text": s, "href": h} for t, s, h in row])
+                    out_cells.append(row)
                     out_state.append(state)
                 if len(out_url) >= OUTPUT_ROWS_PER_BATCH:
                     yield batch(out_url, out_pos, out_cells, out_state)
