@@ -86,3 +86,18 @@ def test_refused_load_keeps_published_version(spark, scratch, data_root):
     current = snapshot.read_snapshot(spark, target, "published")
     assert current.athlete.count() == counts["athlete"]
     assert current.match.filter(F.col("id").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_odd_tables_round_trip(spark, scratch, data_root, fmt):
+    t = read_tables(spark, f"{data_root}/odd")
+    root = os.path.join(scratch, f"odd-{fmt}")
+    snapshot.write_snapshot({"athlete": t.athlete, "match": t.match, "performance": t.performance}, root, "odd", fmt)
+    back = snapshot.read_snapshot(spark, root, "odd")
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    assert rows(back.athlete) == rows(t.athlete)
+    assert rows(back.match) == rows(t.match)
+    assert rows(back.performance) == rows(t.performance)
