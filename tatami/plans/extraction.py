@@ -87,10 +87,9 @@ def _committed_parse(
     if done:
         attempt = done[0]["attempt"]
     else:
-        roster, record_rows, _ = parse_sources(roster_pages, athlete_pages, base_url, table_class)
         attempt = new_run_id()
-        roster.write.parquet(f"{folder}/{attempt}/roster")
-        record_rows.write.parquet(f"{folder}/{attempt}/record_rows")
+        extract_roster(roster_pages, base_url).write.parquet(f"{folder}/{attempt}/roster")
+        parsed_record_rows(athlete_pages, table_class).write.parquet(f"{folder}/{attempt}/record_rows")
         spark.createDataFrame([(attempt,)], "attempt STRING").coalesce(1).write.parquet(
             f"{folder}/_commits/{attempt}"
         )
