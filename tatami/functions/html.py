@@ -105,40 +105,41 @@ def table_rows(html: str, table_class: str | None = None):
             phase = 3
 
     for m in _TOKEN.finditer(html):
-        start = m.start()
+        start, stop = m.span()
         if start < pos:
             continue
         if start > pos and (open_cells or open_spans):
             add_text(html[pos:start])
-        pos = m.end()
-        name = m.group(2)
+        pos = stop
+        slash, name, rest = m.groups()
         if name is None:
             continue
         tag = name.lower()
-        if m.group(1):
+        if slash:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == tag:
                     for entry in reversed(stack[i:]):
-                        close(entry)
+                        if entry[1]:
+                            close(entry)
                     del stack[i:]
                     break
             if phase == 3:
                 break
             continue
-        rest = m.group(3)
         entry = [tag, _OTHER, None]
         if phase == 2:
-            if tag == "tr":
+            if tag == "td":
+                if open_rows:
+                    cell = [[], None, None, False]
+                    for row in open_rows:
+                        row.append(cell)
+                    open_cells.append(cell)
+                    entry[1], entry[2] = _TD, cell
+            elif tag == "tr":
                 row: list = []
                 rows.append(row)
                 open_rows.append(row)
                 entry[1], entry[2] = _TR, row
-            elif tag == "td" and open_rows:
-                cell = [[], None, None, False]
-                for row in open_rows:
-                    row.append(cell)
-                open_cells.append(cell)
-                entry[1], entry[2] = _TD, cell
             elif tag == "span" and open_cells:
                 fresh = [c for c in open_cells if c[1] is None]
                 if fresh:
@@ -161,8 +162,9 @@ def table_rows(html: str, table_class: str | None = None):
             entry[1] = _TBODY
             saw_tbody = True
             phase = 2
-        if tag in VOID_ELEMENTS or rest.endswith("/"):
-            close(entry)
+        if tag in VOID_ELEMENTS or (rest and rest[-1] == "/"):
+            if entry[1]:
+                close(entry)
             if phase == 3:
                 break
             continue
