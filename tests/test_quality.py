@@ -58,3 +58,14 @@ def test_downgrade_then_upgrade(spark, data_root):
     a = tables.athlete.join(keep, "id")
     b = upgraded.athlete.join(keep, "id")
     assert a.exceptAll(b.select(*a.columns)).count() == 0
+
+
+def test_validation_report_reads_each_table_once(spark, data_root):
+    from tatami.operators.quality import validation_report
+
+    report = validation_report(read_tables(spark, f"{data_root}/sf0.01"))
+    report.collect()
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("performance.parquet") == 1
+    assert "ReusedExchange" in final
