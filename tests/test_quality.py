@@ -69,3 +69,28 @@ def test_validation_report_reads_each_table_once(spark, data_root):
     final = plan.split("== Initial Plan ==")[0]
     assert final.count("performance.parquet") == 1
     assert "ReusedExchange" in final
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_validation_report_and_clean_subset_match_sql(spark, data_root, folder):
+    from tatami.jobs import storage
+    from tatami.operators.aggregates import table_counts
+    from tatami.operators.quality import clean_subset, validation_report
+
+    tables_dir = f"{data_root}/{folder}"
+    con = duck(tables_dir)
+    tables = read_tables(spark, tables_dir)
+    assert_same(validation_report(tables), con, storage.VALIDATION_REPORT_SQL)
+    clean = clean_subset(tables)
+    counts = table_counts(athlete=clean.athlete, match=clean.match, performance=clean.performance)
+    assert_same(
+        counts,
+        con,
+        storage.CLEAN_SUBSET_SQL
+        + """
+        SELECT 'athlete' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows FROM a
+        UNION ALL SELECT 'match', CAST(COUNT(*) AS BIGINT) FROM m
+        UNION ALL SELECT 'performance', CAST(COUNT(*) AS BIGINT) FROM p
+        """,
+    )
+    assert_same(clean.performance, con, storage.CLEAN_SUBSET_SQL + "SELECT match_id, athlete_id, result FROM p")
