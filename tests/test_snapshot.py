@@ -101,3 +101,15 @@ def test_odd_tables_round_trip(spark, scratch, data_root, fmt):
     assert rows(back.athlete) == rows(t.athlete)
     assert rows(back.match) == rows(t.match)
     assert rows(back.performance) == rows(t.performance)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_write_and_load_jobs_match_sql(spark, data_root, folder):
+    from tatami.jobs import storage
+    from tests.oracle import assert_same, duck
+
+    tables_dir = f"{data_root}/{folder}"
+    con = duck(tables_dir)
+    assert_same(storage.write_parquet_snapshot(spark, tables_dir), con, storage.SNAPSHOT_COUNTS_SQL)
+    assert_same(storage.write_csv_snapshot(spark, tables_dir), con, storage.SNAPSHOT_COUNTS_SQL)
+    assert_same(storage.load_parquet_snapshot(spark, tables_dir), con, storage.VALIDATION_REPORT_SQL)
