@@ -284,3 +284,47 @@ def test_conflicting_match_pages(crawled):
     )
     rows = res.conflicting_match_pages(got.visited_bouts()).collect()
     assert sorted((r["match_id"], r["page_url"], r["row_pos"]) for r in rows) == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_page_audits_and_athlete_sets(spark, data_root, folder):
+    from tatami.jobs import extraction as jobs
+
+    base = "https://grappling-records.example"
+    tables_dir = f"{data_root}/{folder}"
+    roster, athletes = _stored(data_root, folder)
+    want = bruteforce.crawl(roster, athletes, base)
+    depth = want["depth"]
+
+    saved = {r["url"]: (r["depth"], r["saved"]) for r in jobs.discover_pages(spark, tables_dir).collect()}
+    assert saved == {u: (d, u in athletes) for u, d in depth.items()}
+
+    assert {r["url"] for r in jobs.unreachable_pages(spark, tables_dir).collect()} == set(athletes) - set(depth)
+
+    mentions: dict[str, int] = {}
+    for b in want["visited"]:
+        if b["opponent_url"] is not None:
+            mentions[b["opponent_url"]] = mentions.get(b["opponent_url"], 0) + 1
+    missing = {r["url"]: (r["depth"], r["mentions"]) for r in jobs.missing_pages(spark, tables_dir).collect()}
+    assert missing == {u: (d, mentions.get(u, 0)) for u, d in depth.items() if u not in athletes}
+
+    profiled = {(r[2], r[4]) for r in want["roster"]} | {(n, u) for u, n in want["linked"].items()}
+    namesakes = {}
+    for name in want["stubs"]:
+        urls = {u for n, u in profiled if n == name}
+        if urls:
+            namesakes[name] = len(urls)
+    got = {r["name"]: r["profiled_urls"] for r in jobs.stub_namesakes(spark, tables_dir).collect()}
+    assert got == namesakes
+
+    expected_set = (
+        {(r[2], r[3], r[4]) for r in want["roster"]}
+        | {(n, "", u) for u, n in want["linked"].items()}
+        | {(n, "", "") for n in want["stubs"]}
+    )
+    assert {tuple(r) for r in jobs.extracted_athletes(spark, tables_dir).collect()} == expected_set
+
+    own = {(b["page_url"], b["match_id"], b["result"]) for b in want["visited"]}
+    assert {tuple(r) for r in jobs.own_performances(spark, tables_dir).collect()} == own
+    mirror = {p[1:] for p in want["performance"] if p[0] == ""}
+    assert {tuple(r) for r in jobs.mirror_performances(spark, tables_dir).collect()} == mirror
