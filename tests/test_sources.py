@@ -69,3 +69,14 @@ def test_old_and_new_match_tables_read_together(spark, scratch, data_root):
     assert both.columns == ["id", "year", "competition", "method", "stage", "weight"]
     assert both.count() == 2 * match.count()
     assert both.filter(F.col("stage").isNull()).count() == match.count() + match.filter(F.col("stage").isNull()).count()
+
+
+def test_command_line_runner(spark, scratch, data_root):
+    from tatami.jobs.run import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"athlete_records", "extract_snapshot", "conform_matches", "load_parquet_snapshot"} <= set(jobs)
+    out = os.path.join(scratch, f"runner-{uuid.uuid4().hex[:6]}")
+    main(["method_counts", f"{data_root}/sf0.001", out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["method", "num_occurrences"] and written.count() > 0
