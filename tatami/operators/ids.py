@@ -15,6 +15,9 @@ from tatami.sources.storage import checkpointed
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
+# Rows per range partition aimed for when sizing the numbering; far below 2**33.
+ROWS_PER_PARTITION = 50_000_000
+
 
 def dense_ids(
     df: DataFrame,
@@ -27,10 +30,16 @@ def dense_ids(
 
     The order key should be unique; ties are numbered in an unspecified but fixed order.
     The ranged rows are checkpointed before numbering so that the partition boundaries, and
-    therefore the ids, cannot change if a task is re-run.
+    therefore the ids, cannot change if a task is re-run. Unless ``partitions`` is given,
+    the partition count grows with the row count so that no partition comes near the 2**33
+    rows a position can hold.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions:
+        n = partitions
+    else:
+        rows = df.count()
+        n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_PARTITION), 1)
     ranged = checkpointed(
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
