@@ -16,20 +16,69 @@ def profiled_athletes(athlete: DataFrame) -> DataFrame:
     return athlete.filter(F.col("url") != F.lit(""))
 
 
+def hot_keys(facts: DataFrame, key: str, share: float = 0.001) -> DataFrame:
+    """Values of ``key`` held by more than ``share`` of the rows of ``facts`` (nulls excluded).
+
+    At most ``1 / share`` values can qualify, so the result has a fixed size bound and may
+    be broadcast. Counted with one aggregate that Spark combines map-side.
+    """
+    total = facts.count()
+    threshold = max(int(total * share), 1)
+    return (
+        facts.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") > F.lit(threshold))
+        .select(key, F.lit(True).alias("_hot"))
+    )
+
+
+def hot_key_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    share: float = 0.001,
+    salts: int = 32,
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """Join a large table to one with few rows per key, splitting keys that are hot in it.
+
+    Keys holding more than ``share`` of ``facts`` (see :func:`hot_keys`; or the given ``hot``
+    keys, counted on a cheaper source of the same key) are salted: their fact rows get a salt
+    from a hash of the whole row and their dimension rows are repeated once per salt, so one
+    key's rows are joined by ``salts`` tasks instead of one. Other keys keep salt 0. ``how``
+    is ``'inner'`` or ``'left'`` (facts on the left).
+    """
+    hot = F.broadcast(hot if hot is not None else hot_keys(facts, key, share))
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    salted_facts = facts.join(hot, key, "left").withColumn(
+        "_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0).cast("long"))
+    ).drop("_hot")
+    every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
+    salted_dimension = dimension.join(hot, key, "left").withColumn(
+        "_salt", F.explode(F.when(is_hot, every_salt).otherwise(F.array(F.lit(0).cast("long"))))
+    ).drop("_hot")
+    return salted_facts.join(salted_dimension, [key, "_salt"], how).drop("_salt")
+
+
 def athlete_matches(athlete: DataFrame, performance: DataFrame, match: DataFrame) -> DataFrame:
     """Every athlete row joined to its performances and their matches.
 
     Inner joins on ``athlete.id = performance.athlete_id`` and ``match.id =
     performance.match_id``; repeated ids multiply rows. The performance-match join is done
-    first, on the evenly spread match id; the join on the skewed athlete id follows, where
-    adaptive execution splits oversized partitions.
+    first, on the evenly spread match id. The join on the athlete id follows; an athlete
+    holding a large share of all performances (the merged ``Unknown`` stub) is split over
+    many tasks by :func:`hot_key_join`.
     """
     m = match.select(
         F.col("id").alias("match_id"), "year", "competition", "method", "stage", "weight"
     )
     pm = performance.select("match_id", "athlete_id", "result").join(m, "match_id", "inner")
     a = athlete.select(F.col("id").alias("athlete_id"), "name", "url")
-    return pm.join(a, "athlete_id", "inner").select(
+    hot = hot_keys(performance.select("athlete_id"), "athlete_id")
+    return hot_key_join(pm, a, "athlete_id", hot=hot).select(
         "athlete_id", "name", "url", "match_id", "result",
         "year", "competition", "method", "stage", "weight",
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tatami.functions import invert_result
 from tatami.operators.ids import dense_ids
+from tatami.operators.joins import hot_key_join
 
 
 def with_inverted_result(performance: DataFrame) -> DataFrame:
@@ -146,14 +147,15 @@ def conflicting_match_pages(vbouts: DataFrame) -> DataFrame:
 def performance_table(athletes: DataFrame, own: DataFrame, mirror: DataFrame) -> DataFrame:
     """``match_id, athlete_id, result`` with ids of ``athletes``.
 
-    Owners are found by URL and stubs by name. The two parts are already distinct and map to
+    Owners are found by URL and stubs by name; the name lookup splits a name that many rows
+    share (``Unknown``) over many tasks. The two parts are already distinct and map to
     disjoint athletes, so their union needs no further deduplication.
     """
     owners = own.join(url_ids(athletes).withColumnRenamed("url", "athlete_url"), "athlete_url", "inner")
     stub_ids = athletes.filter(F.col("kind") == F.lit("stub")).select(
         F.col("name").alias("athlete_name"), F.col("id").alias("athlete_id")
     )
-    stubs = mirror.join(stub_ids, "athlete_name", "inner")
+    stubs = hot_key_join(mirror, stub_ids, "athlete_name")
     cols = ["match_id", "athlete_id", "result"]
     return owners.select(*cols).unionByName(stubs.select(*cols))
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tatami.operators.discover import Discovery, RoundLog, discover, discover_limited
 from tatami.operators.extract import bout_rejects, bout_rows, extract_roster, parsed_record_rows
 from tatami.operators.html import RECORD_TABLE_CLASS
+from tatami.operators.joins import hot_key_join
 from tatami.operators.resolve import (
     assign_ids,
     mirror_performances,
@@ -207,7 +208,7 @@ def performance_by_identity(tables: Tables) -> DataFrame:
         F.col("name").alias("athlete_name"),
     )
     return (
-        tables.performance.join(a, "athlete_id", "inner")
+        hot_key_join(tables.performance, a, "athlete_id")
         .select("athlete_url", "athlete_name", "match_id", "result")
         .distinct()
     )

@@ -56,13 +56,40 @@ def _skewed_tables(spark, n=30_000):
     return Tables(athletes, matches, perf)
 
 
-def test_row_level_join_on_the_hot_athlete_is_split(spark, skewed_conf):
+def test_row_level_join_on_the_hot_athlete_is_salted(spark, skewed_conf):
     t = _skewed_tables(spark)
+    assert [r["athlete_id"] for r in joins.hot_keys(t.performance, "athlete_id").collect()] == [1]
     df = joins.athlete_matches(t.athlete, t.performance, t.match)
     assert df.count() == 30_000
     assert df.filter(F.col("athlete_id") == 1).count() == 10_000
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_key_join_equals_a_plain_join(spark, how):
+    # Made-up facts: key 7 holds half of the rows, key 9 has no dimension row.
+    facts = spark.range(4000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(7)).otherwise(F.col("id") % 50).cast("long").alias("k"),
+        F.col("id").alias("v"),
+    ).union(spark.createDataFrame([(None, -1)], "k LONG, v LONG"))
+    dim = spark.createDataFrame([(k, f"d{k}") for k in range(50) if k != 9] + [(7, "second row for 7")], "k LONG, d STRING")
+    got = joins.hot_key_join(facts, dim, "k", how=how, share=0.1, salts=8)
+    want = facts.join(dim, "k", how)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.select("k", "v", "d").collect()), key=repr)
+
+    assert rows(got) == rows(want)
+
+
+def test_row_level_join_on_the_hot_athlete_is_split(spark, skewed_conf):
+    t = _skewed_tables(spark)
+    pm = t.performance.join(t.match.withColumnRenamed("id", "match_id"), "match_id")
+    df = pm.join(t.athlete.withColumnRenamed("id", "athlete_id"), "athlete_id")
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
     assert "isSkewJoin=true" in plan or "skew=true" in plan
 
 
