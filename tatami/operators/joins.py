@@ -20,7 +20,8 @@ def hot_keys(facts: DataFrame, key: str, share: float = 0.001) -> DataFrame:
     """Values of ``key`` held by more than ``share`` of the rows of ``facts`` (nulls excluded).
 
     At most ``1 / share`` values can qualify, so the result has a fixed size bound and may
-    be broadcast. Counted with one aggregate that Spark combines map-side.
+    be broadcast. Counted with one aggregate that Spark combines map-side; the row count that
+    sets the threshold is taken when this is called (one job).
     """
     total = facts.count()
     threshold = max(int(total * share), 1)
