@@ -69,12 +69,20 @@ def test_row_level_join_on_the_hot_athlete_is_salted(spark, skewed_conf):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_hot_key_join_equals_a_plain_join(spark, how):
-    # Made-up facts: key 7 holds half of the rows, key 9 has no dimension row.
+    # Made-up facts: key 7 holds half of the rows, key 8 a quarter (hot, but without a
+    # dimension row), key 9 has no dimension row either, one key is null.
     facts = spark.range(4000).select(
-        F.when(F.col("id") % 2 == 0, F.lit(7)).otherwise(F.col("id") % 50).cast("long").alias("k"),
+        F.when(F.col("id") % 2 == 0, F.lit(7))
+        .when(F.col("id") % 4 == 1, F.lit(8))
+        .otherwise(F.col("id") % 50)
+        .cast("long")
+        .alias("k"),
         F.col("id").alias("v"),
     ).union(spark.createDataFrame([(None, -1)], "k LONG, v LONG"))
-    dim = spark.createDataFrame([(k, f"d{k}") for k in range(50) if k != 9] + [(7, "second row for 7")], "k LONG, d STRING")
+    dim = spark.createDataFrame(
+        [(k, f"d{k}") for k in range(50) if k not in (8, 9)] + [(7, "second row for 7")], "k LONG, d STRING"
+    )
+    assert sorted(r["k"] for r in joins.hot_keys(facts, "k", share=0.1).collect()) == [7, 8]
     got = joins.hot_key_join(facts, dim, "k", how=how, share=0.1, salts=8)
     want = facts.join(dim, "k", how)
 
