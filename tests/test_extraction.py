@@ -362,3 +362,25 @@ def test_roster_and_one_record_page(spark):
     assert perf == {(1, 2, "L"), (2, 2, "L"), (3, 2, "L"), (1, 3, "W"), (2, 4, "W")}
     depths = {r["url"]: r["depth"] for r in found.reached.collect()}
     assert [u for u, d in depths.items() if d == 1] == [BASE + "/?p=30"]
+
+
+def test_ids_and_tables_do_not_depend_on_partitioning(spark, data_root):
+    base = "https://grappling-records.example"
+    rp = spark.read.parquet(f"{data_root}/sf0.001/roster_pages.parquet")
+    ap = spark.read.parquet(f"{data_root}/sf0.001/athlete_pages.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "37"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            built = plan.build_tables(plan.crawl(rp, ap, base))
+            results.append(
+                (
+                    sorted(tuple(r) for r in built.tables.athlete.collect()),
+                    sorted(tuple(r) for r in built.tables.performance.collect()),
+                    sorted(tuple(r) for r in built.tables.match.collect()),
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
