@@ -57,8 +57,18 @@ def athlete_tallies(performance: DataFrame, match: DataFrame, method: str | None
 
 
 def athlete_groups(athlete: DataFrame) -> DataFrame:
-    """One row per ``(id, name)`` of the athlete table with ``copies``: its number of rows."""
-    return athlete.filter(F.col("id").isNotNull()).groupBy("id", "name").agg(F.count(F.lit(1)).alias("copies"))
+    """One row per ``(id, name)`` of the athlete table with ``copies``: its number of rows.
+
+    The rows are hash-partitioned by id before grouping, which serves both the grouping and
+    the join with the per-id tallies, so the athlete table is shuffled once. Ids are meant to
+    be unique, so there is nothing to combine before that shuffle.
+    """
+    return (
+        athlete.filter(F.col("id").isNotNull())
+        .repartition("id")
+        .groupBy("id", "name")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
 
 
 def tallies_by_athlete(athlete: DataFrame, tallies: DataFrame) -> DataFrame:
