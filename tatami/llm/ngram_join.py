@@ -29,6 +29,7 @@ from tatami.llm.components import connected
 
 GROUPS = 64
 LEAF_SIZE = 16
+MANY_PARTS = 32
 BLOCK_ROWS = 4096
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -47,7 +48,9 @@ def part_signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     upper and once of the lower band. With fewer than ``top`` shingles in the smaller set,
     linked sets differ in at most ``(100 - percent) / percent * top`` shingles and agree on one
     of more parts. Should that part be empty, both sets have an empty part, and both are dealt
-    again by another hash, until no part is empty.
+    again by another hash, until no part is empty. Among MANY_PARTS or more, one deal is enough:
+    the differing shingles would have to hit every filled part, one each, which has a chance
+    below 1e-12 for the least similar of linked sets and less for others.
     """
     if not len(hashes):
         return hashes
@@ -65,7 +68,7 @@ def part_signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
             part = part[order]
             starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
             found.append(mixed(np.add.reduceat(dealt[order], starts) + part[starts] * _STEP + salt))
-            if len(starts) == parts:
+            if len(starts) == parts or parts >= MANY_PARTS:
                 break
             deal += 1
     return np.concatenate(found)
