@@ -15,54 +15,100 @@ the answers an element tree built with the same rules gives, found without build
 
 from __future__ import annotations
 
-import re
-from html import unescape
+from html.parser import HTMLParser
 
 # Elements that never have content or an end tag in HTML.
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
 )
 
-# Elements whose content is raw text up to their end tag.
-RAW_TEXT_ELEMENTS = frozenset(("script", "style"))
 
-# Comments, declarations, processing instructions and tags; everything between is text.
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<![^>]*>?"
-    r"|<\?[^>]*>?"
-    r"|<(/?)([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.S,
-)
-# One attribute: name, then an optional quoted or bare value.
-_ATTR = re.compile(
-    r"((?<=[\'\"\s/])[^\s/>][^\s/=>]*)(\s*=+\s*(\'[^\']*\'|\"[^\"]*\"|(?![\'\"])[^>\s]*))?(?:\s|/(?!>))*"
-)
-
-
-def attributes(text: str) -> dict[str, str]:
-    """Attributes of a start tag's inner text: names lowercased, values decoded, last wins."""
-    out: dict[str, str] = {}
-    for m in _ATTR.finditer(" " + text):
-        value = m.group(3)
-        if value is None:
-            value = ""
-        elif len(value) >= 2 and value[0] == value[-1] and value[0] in "'\"":
-            value = value[1:-1]
-        out[m.group(1).lower()] = unescape(value) if "&" in value else value
-    return out
-
-
-# What an open element is to the extraction.
-_OTHER, _TABLE, _TBODY, _TR, _TD, _SPAN = range(6)
-
-
-def _discard(items: list, obj: object) -> None:
-    """Remove ``obj`` itself (not an equal item) from ``items``."""
-    for i in range(len(items) - 1, -1, -1):
-        if items[i] is obj:
-            del items[i]
-            return
+class _Done(Exception):
+    """All rows asked for are read; the rest of the page does not matter."""
+
+
+class _Cell:
+    """A table cell while its page is read."""
+
+    def __init__(self) -> None:
+        self.text: list[str] = []
+        self.span: list[str] | None = None
+        self.href: str | None = None
+        self.linked = False
+
+    def value(self) -> tuple[str, str | None, str | None]:
+        return "".join(self.text), None if self.span is None else "".join(self.span), self.href
+
+
+class _RowReader(HTMLParser):
+    """Collects rows as tags pass by; ``open`` has each open element with what it gathers."""
+
+    def __init__(self, table_class: str | None) -> None:
+        super().__init__(convert_charrefs=True)
+        self.table_class = table_class
+        self.seeks = None if table_class is None else "table"
+        self.scope: str | None = None
+        self.open: list[tuple[str, object]] = []
+        self.rows: list[list[_Cell]] = []
+
+    def _gathering(self, kind: type) -> list:
+        return [gathers for _, gathers in self.open if type(gathers) is kind]
+
+    def _begin(self, tag: str, attrs: list[tuple[str, str | None]]) -> object:
+        if self.seeks == tag:
+            if tag == "tbody":
+                self.seeks, self.scope = None, "tbody"
+                return self
+            if dict(attrs).get("class", None) == self.table_class:
+                self.seeks, self.scope = "tbody", "table"
+                return self
+        if self.seeks:
+            return None
+        if tag == "tr":
+            self.rows.append([])
+            return self.rows[-1]
+        if tag == "td" and (rows := self._gathering(list)):
+            cell = _Cell()
+            for row in rows:
+                row.append(cell)
+            return cell
+        if tag == "span" and (cells := [c for c in self._gathering(_Cell) if c.span is None]):
+            # Nested cells share the list, so its text is stored once.
+            cells[0].span = []
+            for cell in cells:
+                cell.span = cells[0].span
+            return (cells[0].span,)
+        if tag == "a":
+            for cell in self._gathering(_Cell):
+                if not cell.linked:
+                    cell.linked = True
+                    cell.href = next(("" if v is None else v for k, v in reversed(attrs) if k == "href"), None)
+        return None
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        gathers = self._begin(tag, attrs)
+        if tag not in VOID_ELEMENTS:
+            self.open.append((tag, gathers))
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._begin(tag, attrs) is self:
+            raise _Done
+
+    def handle_endtag(self, tag: str) -> None:
+        for place in range(len(self.open) - 1, -1, -1):
+            if self.open[place][0] == tag:
+                ended = any(gathers is self for _, gathers in self.open[place:])
+                del self.open[place:]
+                if ended:
+                    raise _Done
+                return
+
+    def handle_data(self, data: str) -> None:
+        for _, gathers in self.open:
+            if type(gathers) is _Cell:
+                gathers.text.append(data)
+            elif type(gathers) is tuple:
+                gathers[0].append(data)
 
 
 def table_rows(html: str, table_class: str | None = None):
@@ -74,115 +120,12 @@ def table_rows(html: str, table_class: str | None = None):
     ``'no_table'`` or ``'no_tbody'`` and rows is a list of ``(text, span_text, href)`` cell
     lists; ``<th>`` cells are not cells.
     """
-    # 0: looking for the table; 1: in the table, before its tbody; 2: collecting rows; 3: done
-    phase = 2 if table_class is None else 0
-    saw_tbody = False
-    stack: list[list] = []  # open elements: [tag, role, payload]
-    rows: list[list] = []
-    open_rows: list[list] = []
-    open_cells: list[list] = []  # a cell: [text parts, span parts or None, href, link seen]
-    open_spans: list[list] = []
-    pos = 0
-
-    def add_text(text: str, decode: bool = True) -> None:
-        if decode and "&" in text:
-            text = unescape(text)
-        for cell in open_cells:
-            cell[0].append(text)
-        for span in open_spans:
-            span.append(text)
-
-    def close(entry: list) -> None:
-        nonlocal phase
-        role = entry[1]
-        if role == _TD:
-            _discard(open_cells, entry[2])
-        elif role == _SPAN:
-            _discard(open_spans, entry[2])
-        elif role == _TR:
-            _discard(open_rows, entry[2])
-        elif role == _TBODY or role == _TABLE:
-            phase = 3
-
-    for m in _TOKEN.finditer(html):
-        start, stop = m.span()
-        if start < pos:
-            continue
-        if start > pos and (open_cells or open_spans):
-            add_text(html[pos:start])
-        pos = stop
-        slash, name, rest = m.groups()
-        if name is None:
-            continue
-        tag = name.lower()
-        if slash:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
-                    for entry in reversed(stack[i:]):
-                        if entry[1]:
-                            close(entry)
-                    del stack[i:]
-                    break
-            if phase == 3:
-                break
-            continue
-        entry = [tag, _OTHER, None]
-        if phase == 2:
-            if tag == "td":
-                if open_rows:
-                    cell = [[], None, None, False]
-                    for row in open_rows:
-                        row.append(cell)
-                    open_cells.append(cell)
-                    entry[1], entry[2] = _TD, cell
-            elif tag == "tr":
-                row: list = []
-                rows.append(row)
-                open_rows.append(row)
-                entry[1], entry[2] = _TR, row
-            elif tag == "span" and open_cells:
-                fresh = [c for c in open_cells if c[1] is None]
-                if fresh:
-                    parts: list[str] = []
-                    for c in fresh:
-                        c[1] = parts
-                    open_spans.append(parts)
-                    entry[1], entry[2] = _SPAN, parts
-            elif tag == "a" and open_cells:
-                fresh = [c for c in open_cells if not c[3]]
-                if fresh:
-                    href = attributes(rest).get("href")
-                    for c in fresh:
-                        c[2], c[3] = href, True
-        elif phase == 0:
-            if tag == "table" and attributes(rest).get("class") == table_class:
-                entry[1] = _TABLE
-                phase = 1
-        elif phase == 1 and tag == "tbody":
-            entry[1] = _TBODY
-            saw_tbody = True
-            phase = 2
-        if tag in VOID_ELEMENTS or (rest and rest[-1] == "/"):
-            if entry[1]:
-                close(entry)
-            if phase == 3:
-                break
-            continue
-        stack.append(entry)
-        if tag in RAW_TEXT_ELEMENTS:
-            closing = re.compile(r"</%s\s*>" % tag, re.I).search(html, pos)
-            stop = closing.start() if closing else len(html)
-            if stop > pos and (open_cells or open_spans):
-                add_text(html[pos:stop], decode=False)
-            pos = stop
-    else:
-        if pos < len(html) and (open_cells or open_spans):
-            add_text(html[pos:])
-
-    if table_class is not None and not saw_tbody:
-        return ("no_table" if phase == 0 else "no_tbody"), []
-    return "ok", [
-        [("".join(c[0]), None if c[1] is None else "".join(c[1]), c[2]) for c in row]
-        for row in rows
-        if row
-    ]
+    reader = _RowReader(table_class)
+    try:
+        reader.feed(html)
+        reader.close()
+    except _Done:
+        pass
+    if table_class is not None and reader.scope != "tbody":
+        return ("no_table" if reader.scope is None else "no_tbody"), []
+    return "ok", [[cell.value() for cell in row] for row in reader.rows if row]

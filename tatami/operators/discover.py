@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -122,7 +123,6 @@ def discover(
     seeds: DataFrame,
     edges: DataFrame,
     log: RoundLog | None = None,
-    max_rounds: int = 10_000,
     rounds_this_run: int | None = None,
     salts: int = 8,
 ) -> Discovery:
@@ -130,7 +130,7 @@ def discover(
 
     ``edges`` has ``page_url, opponent_url`` (repeats allowed) and exists only for saved
     pages, so a reached URL without a page contributes nothing. Stops when a round reaches
-    nothing new and raises if ``max_rounds`` is exceeded. With ``log`` the rounds are
+    nothing new; each round before that reaches at least one. With ``log`` the rounds are
     committed there and a call resumes after the last committed round; ``rounds_this_run``
     then ends a call early, after that many new rounds.
     """
@@ -148,10 +148,8 @@ def discover(
 
     graph = partitioned_graph(edges, partitions, salts)
     try:
-        for ran in range(max_rounds + 1):
+        for ran in count():
             depth = done
-            if depth > max_rounds:
-                break
             if rounds_this_run is not None and ran >= rounds_this_run:
                 return Discovery(_union(rounds), done, False)
             fresh = (
@@ -169,7 +167,6 @@ def discover(
             rounds.append(fresh)
     finally:
         graph.unpersist()
-    raise RuntimeError(f"discovery did not converge in {max_rounds} rounds")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -184,7 +181,7 @@ def with_saved_flag(reached: DataFrame, athlete_pages: DataFrame) -> DataFrame:
     )
 
 
-def discover_limited(roster: DataFrame, bouts: DataFrame, limit: int, max_rounds: int = 10_000) -> Discovery:
+def discover_limited(roster: DataFrame, bouts: DataFrame, limit: int) -> Discovery:
     """Discovery for trial runs: only athletes among the first ``limit`` registered are visited.
 
     Athletes are registered in id order: roster rows first (page, then row), then, round by
@@ -205,8 +202,6 @@ def discover_limited(roster: DataFrame, bouts: DataFrame, limit: int, max_rounds
     depth = 0
     while registered < limit:
         depth += 1
-        if depth > max_rounds:
-            raise RuntimeError(f"discovery did not converge in {max_rounds} rounds")
         pages = rounds[-1].select(F.col("url").alias("page_url"))
         mentions = bouts.join(pages, "page_url").select(
             "opponent_url", "opponent_name", F.struct("page_url", "row_pos").alias("m")
@@ -225,10 +220,10 @@ def discover_limited(roster: DataFrame, bouts: DataFrame, limit: int, max_rounds
             stubs = stubs.join(known_names.select(F.col("name").alias("key")), "key", "left_anti")
         fresh = linked.unionByName(stubs.select("key", "m", F.lit(False).alias("is_url")))
         fresh = dense_ids(fresh, ["m", "is_url"], start=registered + 1)
-        count = fresh.count()
-        if count == 0:
+        found = fresh.count()
+        if found == 0:
             break
-        registered += count
+        registered += found
         known_urls = checkpointed(
             known_urls.unionByName(fresh.filter("is_url").select(F.col("key").alias("url")))
         )

@@ -1,7 +1,5 @@
 """Breadth-first discovery on small made-up link graphs."""
 
-import pytest
-
 from tatami.operators.discover import RoundLog, discover
 from tatami.operators.ids import dense_ids
 
@@ -29,12 +27,6 @@ def test_smallest_depth_wins(spark):
     assert _depths(discover(_seeds(spark, ["a"]), edges)) == {"a": 0, "b": 1, "c": 1}
 
 
-def test_round_cap_raises(spark):
-    chain = _edges(spark, [(str(i), str(i + 1)) for i in range(6)])
-    with pytest.raises(RuntimeError):
-        discover(_seeds(spark, ["0"]), chain, max_rounds=3)
-
-
 def test_empty_roster(spark):
     found = discover(_seeds(spark, []), _edges(spark, [("a", "b")]))
     assert found.complete and found.reached.count() == 0
