@@ -72,7 +72,9 @@ def train(
 
     A bucket keeps a weight only if more than about ``support`` rows speak for it.
     """
-    sparsity = support / max(1, len(rows))
+    if not len(rows):
+        return np.zeros(1 << BITS), 0.0
+    sparsity = support / len(rows)
     weights = np.zeros(1 << BITS)
     slopes = np.full(1 << BITS, 1e-3)
     share = (np.sum(labels) + 1) / (len(labels) + 2)
