@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tatami.operators import evolve, quality
+from tatami.sources.snapshot import store_tables
+from tatami.sources.storage import work_folder
 from tatami.sources.tables import (
     ATHLETE_TABLE,
     ATHLETE_URL_TABLE,
@@ -138,9 +140,12 @@ GROUP BY athlete_id HAVING COUNT(*) > 1
 
 
 def split_url_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Schema downgrade step: the URL table split out of the athlete table."""
-    _, urls = evolve.split_url_table(read_table(spark, tables_dir, ATHLETE_TABLE))
-    return urls
+    """Schema downgrade step: athletes without url and their URL table, both stored; returns the latter."""
+    athlete, urls = evolve.split_url_table(read_table(spark, tables_dir, ATHLETE_TABLE))
+    folder = work_folder(spark, "split-url")
+    athlete.write.parquet(f"{folder}/athlete")
+    urls.write.parquet(f"{folder}/athlete_url")
+    return spark.read.parquet(f"{folder}/athlete_url")
 
 
 def evolve_match_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,5 +157,14 @@ EVOLVE_MATCH_DROP_SQL = "SELECT id, year, competition, method FROM match_entry"
 
 
 def downgrade_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current snapshot in the first layout; returns the split-out URL table."""
-    return evolve.downgrade(read_tables(spark, tables_dir)).athlete_url
+    """The current snapshot stored in the first layout; returns the split-out URL table."""
+    first = evolve.downgrade(read_tables(spark, tables_dir))
+    return store_tables(first, work_folder(spark, "first-version")).athlete_url
+
+
+def upgrade_snapshot(spark: SparkSession, first: evolve.FirstVersionTables) -> DataFrame:
+    """A first-version snapshot stored in the current layout, with its URL conflicts; returns the athletes."""
+    upgraded, conflicts = evolve.upgrade(first)
+    folder = work_folder(spark, "upgraded")
+    conflicts.write.parquet(f"{folder}/url_conflicts")
+    return store_tables(upgraded, folder).athlete

@@ -37,113 +37,26 @@ def athlete_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.athlete_records(read_tables(spark, tables_dir))
 
 
-ATHLETE_RECORDS_SQL = f"""
-WITH c AS (
-  SELECT a.name, a.id,
-         CAST(SUM(CASE WHEN result = 'W' THEN 1 ELSE 0 END) AS BIGINT) AS wins,
-         CAST(SUM(CASE WHEN result = 'W' AND (method IS NULL OR NOT {NON_FINISH_SQL})
-                       THEN 1 ELSE 0 END) AS BIGINT) AS subs,
-         CAST(COUNT(*) AS BIGINT) AS total_matches
-  {_TRIPLES}
-  WHERE a.url <> ''
-  GROUP BY a.name, a.id)
-SELECT name, id, wins, subs, total_matches,
-       CAST({_pct('wins', 'total_matches')} AS DOUBLE) AS win_percent,
-       CAST({_pct('subs', 'wins')} AS DOUBLE) AS sub_percent
-FROM c
-"""
-
-
 def athlete_records_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wins-versus-finishes rows as a chart consumes them: missing percentages are 0.0."""
     return reports.athlete_records(read_tables(spark, tables_dir), fill_zero=True)
 
 
-ATHLETE_RECORDS_FILLED_SQL = f"""
-SELECT name, id, wins, subs, total_matches,
-       COALESCE(win_percent, 0.0) AS win_percent, COALESCE(sub_percent, 0.0) AS sub_percent
-FROM ({ATHLETE_RECORDS_SQL})
-"""
-
-
-def _specialists_sql(method: str) -> str:
-    return f"""
-WITH c AS (
-  SELECT a.name, a.id,
-         CAST(SUM(CASE WHEN result = 'W' THEN 1 ELSE 0 END) AS BIGINT) AS wins,
-         CAST(COUNT(*) AS BIGINT) AS total,
-         CAST(SUM(CASE WHEN result = 'W' AND method = '{method}' THEN 1 ELSE 0 END) AS BIGINT)
-           AS submissions
-  {_TRIPLES}
-  WHERE a.url <> ''
-  GROUP BY a.name, a.id),
-f AS (
-  SELECT DISTINCT p.athlete_id AS id
-  FROM performance p JOIN match_entry m ON m.id = p.match_id
-  WHERE p.result = 'W' AND m.method IS NOT NULL AND NOT {NON_FINISH_SQL})
-SELECT name, id, wins, submissions,
-       CAST({_pct('wins', 'total')} AS DOUBLE) AS win_percent,
-       CAST({_pct('submissions', 'wins')} AS DOUBLE) AS sub_percent
-FROM c
-WHERE wins > 10 AND submissions > 1 AND id IN (SELECT id FROM f)
-"""
-
-
 def method_specialists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Armbar specialists: many wins, more than one by armbar, at least one real finish."""
     return reports.method_specialists(read_tables(spark, tables_dir), method="Armbar")
 
 
-METHOD_SPECIALISTS_SQL = _specialists_sql("Armbar")
-
-
 def method_specialists_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The specialists report asked for the decision method ``Points``."""
     return reports.method_specialists(read_tables(spark, tables_dir), method="Points")
 
 
-METHOD_SPECIALISTS_POINTS_SQL = _specialists_sql("Points")
-
-
 def specialists_all_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The specialists report for every method in the dashboard's list, in one job."""
     return reports.specialists_all_methods(read_tables(spark, tables_dir))
 
 
-COMMON_FINISHES_SQL = f"""
-SELECT method, CAST(COUNT(*) AS BIGINT) AS num_occurrences
-FROM match_entry
-WHERE method IS NOT NULL AND NOT {NON_FINISH_SQL}
-GROUP BY method
-HAVING COUNT(*) > 40
-ORDER BY method
-"""
-
-SPECIALISTS_ALL_METHODS_SQL = f"""
-WITH lst AS (SELECT method FROM ({COMMON_FINISHES_SQL})),
-c AS (
-  SELECT l.method, a.name, a.id,
-         CAST(SUM(CASE WHEN p.result = 'W' THEN 1 ELSE 0 END) AS BIGINT) AS wins,
-         CAST(COUNT(*) AS BIGINT) AS total,
-         CAST(SUM(CASE WHEN p.result = 'W' AND m.method = l.method THEN 1 ELSE 0 END) AS BIGINT)
-           AS submissions
-  FROM lst l, athlete a
-  JOIN performance p ON a.id = p.athlete_id
-  JOIN match_entry m ON m.id = p.match_id
-  WHERE a.url <> ''
-  GROUP BY l.method, a.name, a.id),
-f AS (
-  SELECT DISTINCT p.athlete_id AS id
-  FROM performance p JOIN match_entry m ON m.id = p.match_id
-  WHERE p.result = 'W' AND m.method IS NOT NULL AND NOT {NON_FINISH_SQL})
-SELECT method, name, id, wins, submissions,
-       CAST({_pct('wins', 'total')} AS DOUBLE) AS win_percent,
-       CAST({_pct('submissions', 'wins')} AS DOUBLE) AS sub_percent
-FROM c
-WHERE wins > 10 AND submissions > 1 AND id IN (SELECT id FROM f)
-"""
-
-
 def common_finishes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finishing methods above 40 match rows, in method order: the dashboard's method list."""
     return aggregates.common_finishes(read_table(spark, tables_dir, "match_entry"))

@@ -60,6 +60,17 @@ def snapshot_folder(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def _marked_nulls(df: DataFrame) -> DataFrame:
+    """``df`` with one more backslash before text that reads like the null mark."""
+    text = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    return df.withColumns({c: F.when(F.col(c).rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in text})
+
+
+def _unmarked_nulls(df: DataFrame) -> DataFrame:
+    """The text that :func:`_marked_nulls` was given."""
+    return df.withColumns({c: F.when(F.col(c).rlike(r"^\\{2,}N$"), F.expr(f"substring(`{c}`, 2)")).otherwise(F.col(c)) for c in df.columns})
+
+
 def write_snapshot(
     tables: dict[str, DataFrame],
     root: str,
@@ -86,7 +97,7 @@ def write_snapshot(
             df.write.parquet(path)
             counts[table] = spark.read.parquet(path).count()
         elif fmt == "csv":
-            df.write.options(**CSV_OPTIONS).csv(path)
+            _marked_nulls(df).write.options(**CSV_OPTIONS).csv(path)
             counts[table] = spark.read.options(**CSV_READ_OPTIONS).csv(path).count()
         else:
             raise ValueError(f"unknown snapshot format {fmt!r}")
@@ -129,7 +140,7 @@ def read_snapshot_folder(spark: SparkSession, folder: str, fmt: str = "parquet")
     for table in TABLE_NAMES:
         path = f"{folder}/{table}"
         if fmt == "csv":
-            df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+            df = _unmarked_nulls(spark.read.options(**CSV_READ_OPTIONS).csv(path))
         else:
             df = spark.read.parquet(path)
         out[table] = _conformed(df, table)
@@ -172,3 +183,13 @@ def write_csv_snapshot(tables: Tables, root: str, name: str | None = None) -> st
 def read_parquet_snapshot(spark: SparkSession, root: str, name: str) -> Tables:
     """The newest committed version of snapshot ``name`` (Parquet or CSV) under ``root``."""
     return read_snapshot(spark, root, name)
+
+
+def store_tables(tables, folder: str):
+    """``tables``, a named tuple of DataFrames of any layout, written under ``folder`` and read back.
+
+    Snapshots of the first version, which have a URL table and fewer columns, are stored this way.
+    """
+    for name, df in tables._asdict().items():
+        df.write.parquet(f"{folder}/{name}")
+    return type(tables)(*(df.sparkSession.read.parquet(f"{folder}/{name}") for name, df in tables._asdict().items()))

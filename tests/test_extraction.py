@@ -330,38 +330,27 @@ def test_page_audits_and_athlete_sets(spark, data_root, folder):
     assert {tuple(r) for r in jobs.mirror_performances(spark, tables_dir).collect()} == mirror
 
 
-def test_roster_and_one_record_page(spark):
-    # Made-up pages: a two-row roster and the second athlete's record page with three losses,
-    # two against unlinked opponents and one against a linked opponent without a saved page.
+def test_crawl_follows_a_link_to_a_page_that_links_back(spark):
+    # Made-up pages: one listed athlete whose first bout names a linked opponent with a saved
+    # page. That page prints the shared match again and a draw against somebody unlinked.
     roster = {
         BASE + "/roster": "<table><tr><th>First</th><th>Last</th><th>Nick</th><th>Team</th></tr>"
-        '<tr><td><a href="/?p=10">Ada</a></td><td><a href="/?p=10">Ray</a></td><td></td><td>T</td></tr>'
-        '<tr><td><a href="/?p=20">Ben</a></td><td><a href="/?p=20">Oak</a></td>'
-        '<td><a href="/?p=20">The Oak</a></td><td>T</td></tr></table>'
+        '<tr><td><a href="/?p=70">Ines</a></td><td><a href="/?p=70">Moor</a></td><td>Tide</td><td></td></tr></table>'
     }
     athletes = {
-        BASE + "/?p=20": record_page(
-            bout(1, "<span>Cal Fir</span>", "L", method="Inside heel hook")
-            + bout(2, "<span>Dee Elm</span>", "L", method="RNC")
-            + bout(3, linked("Eve Ash", 30), "L", method="Heel hook")
-        )
+        BASE + "/?p=70": record_page(bout(41, linked("Olu Reed", 71), "W", method="Points")),
+        BASE + "/?p=71": record_page(
+            bout(41, linked("Ines Moor", 70), "L", method="Points") + bout(42, "<span>Pia Fen</span>", "D", method="Referee")
+        ),
     }
-    rp, ap = _frames(spark, roster, athletes)
-    found = plan.crawl(rp, ap, BASE)
+    found = plan.crawl(*_frames(spark, roster, athletes), BASE)
     built = plan.build_tables(found)
-    people = {(r["id"], r["name"], r["nickname"], r["url"]) for r in built.tables.athlete.collect()}
-    assert people == {
-        (1, "Ada Ray", "", BASE + "/?p=10"),
-        (2, "Ben Oak", "The Oak", BASE + "/?p=20"),
-        (3, "Cal Fir", "", ""),
-        (4, "Dee Elm", "", ""),
-        (5, "Eve Ash", "", BASE + "/?p=30"),
-    }
-    assert built.tables.match.count() == 3
-    perf = {tuple(r) for r in built.tables.performance.collect()}
-    assert perf == {(1, 2, "L"), (2, 2, "L"), (3, 2, "L"), (1, 3, "W"), (2, 4, "W")}
-    depths = {r["url"]: r["depth"] for r in found.reached.collect()}
-    assert [u for u, d in depths.items() if d == 1] == [BASE + "/?p=30"]
+    names = {r["id"]: r["name"] for r in built.tables.athlete.collect()}
+    assert sorted(names.values()) == ["Ines Moor", "Olu Reed", "Pia Fen"]
+    assert sorted(r["id"] for r in built.tables.match.collect()) == [41, 42]
+    results = sorted((r["match_id"], names[r["athlete_id"]], r["result"]) for r in built.tables.performance.collect())
+    assert results == [(41, "Ines Moor", "W"), (41, "Olu Reed", "L"), (42, "Olu Reed", "D"), (42, "Pia Fen", "D")]
+    assert {r["url"]: r["depth"] for r in found.reached.collect()} == {BASE + "/?p=70": 0, BASE + "/?p=71": 1}
 
 
 def test_ids_and_tables_do_not_depend_on_partitioning(spark, data_root):

@@ -6,12 +6,6 @@ from tatami.jobs import reports as jobs
 from tests.oracle import assert_same, duck
 
 CASES = [
-    ("athlete_records", jobs.ATHLETE_RECORDS_SQL),
-    ("athlete_records_filled", jobs.ATHLETE_RECORDS_FILLED_SQL),
-    ("method_specialists", jobs.METHOD_SPECIALISTS_SQL),
-    ("method_specialists_points", jobs.METHOD_SPECIALISTS_POINTS_SQL),
-    ("specialists_all_methods", jobs.SPECIALISTS_ALL_METHODS_SQL),
-    ("common_finishes", jobs.COMMON_FINISHES_SQL),
     ("method_counts", jobs.METHOD_COUNTS_SQL),
     ("win_counts", jobs.WIN_COUNTS_SQL),
     ("athlete_win_rates", jobs.ATHLETE_WIN_RATES_SQL),

@@ -5,13 +5,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tatami.operators import evolve
 from tatami.operators.quality import clean_subset
 from tatami.plans.load import full_refresh, load_snapshot
 from tatami.sources import snapshot
 from tatami.sources.tables import Tables, read_tables
 
 # Made-up rows for the test: odd text values that must survive a round trip.
-ODD_TEXT = ["", None, "N/A", "NA", 'say "hi"', "a,b", "two\nlines", " padded ", "Çonçães ñ ë", "\\"]
+ODD_TEXT = ["", None, "N/A", "NA", 'say "hi"', "a,b", "two\nlines", " padded ", "Çonçães ñ ë", "\\", "\\N", "\\\\N"]
 
 
 def _odd_tables(spark):
@@ -41,7 +42,7 @@ def test_round_trip_is_exact(spark, scratch, fmt):
     name, folder, counts = snapshot.write_snapshot(
         {"athlete": t.athlete, "match": t.match, "performance": t.performance}, root, "2026-06-01", fmt
     )
-    assert counts == {"athlete": 11, "match": 10, "performance": 4}
+    assert counts == {"athlete": 13, "match": 12, "performance": 4}
     back = snapshot.read_snapshot(spark, root, "2026-06-01")
     _same(back.athlete, t.athlete)
     _same(back.match, t.match)
@@ -66,7 +67,7 @@ def test_named_snapshots_are_independent_and_replaced_whole(spark, scratch):
     snapshot.write_snapshot(d, root, "2026-05-01")
     smaller = {k: v.limit(1) for k, v in d.items()}
     snapshot.write_snapshot(smaller, root, "2026-06-01")
-    assert snapshot.read_snapshot(spark, root, "2026-05-01").match.count() == 10
+    assert snapshot.read_snapshot(spark, root, "2026-05-01").match.count() == 12
     assert snapshot.read_snapshot(spark, root, "2026-06-01").match.count() == 1
     snapshot.write_snapshot(d, root, "2026-06-01")
     assert snapshot.read_snapshot(spark, root, "2026-06-01").match.count() == 10
@@ -113,3 +114,24 @@ def test_write_and_load_jobs_match_sql(spark, data_root, folder):
     assert_same(storage.write_parquet_snapshot(spark, tables_dir), con, storage.SNAPSHOT_COUNTS_SQL)
     assert_same(storage.write_csv_snapshot(spark, tables_dir), con, storage.SNAPSHOT_COUNTS_SQL)
     assert_same(storage.load_parquet_snapshot(spark, tables_dir), con, storage.VALIDATION_REPORT_SQL)
+
+
+def test_first_version_snapshot_is_stored_upgraded_and_read_back(spark, scratch):
+    # Made-up athletes: one with a URL row, one with two, one with none.
+    first = evolve.FirstVersionTables(
+        athlete=spark.createDataFrame([(1, "Ana", "A"), (2, "Bo", ""), (3, "Cy", None)], "id LONG, name STRING, nickname STRING"),
+        athlete_url=spark.createDataFrame([(5, "/a", 1), (6, "/b", 2), (7, "/c", 2)], "id LONG, url STRING, athlete_id LONG"),
+        match=spark.createDataFrame([(9, "2020", "Open", "Points")], "id LONG, year STRING, competition STRING, method STRING"),
+        performance=spark.createDataFrame([(9, 1, "W"), (9, 2, "L")], "match_id LONG, athlete_id LONG, result STRING"),
+    )
+    stored = snapshot.store_tables(first, os.path.join(scratch, "first-version"))
+    upgraded, conflicts = evolve.upgrade(stored)
+    back = snapshot.store_tables(upgraded, os.path.join(scratch, "upgraded"))
+    assert sorted(tuple(r) for r in back.athlete.collect()) == [(1, "Ana", "A", "/a"), (2, "Bo", "", None), (3, "Cy", None, None)]
+    assert [tuple(r) for r in back.match.collect()] == [(9, "2020", "Open", "Points", None, None)]
+    assert sorted(tuple(r) for r in back.performance.collect()) == [(9, 1, "W"), (9, 2, "L")]
+    assert [tuple(r) for r in conflicts.collect()] == [(2, 2, ["/b", "/c"])]
+    again = snapshot.store_tables(evolve.downgrade(back), os.path.join(scratch, "downgraded"))
+    assert again.athlete.columns == ["id", "name", "nickname"]
+    assert again.match.columns == ["id", "year", "competition", "method"]
+    assert sorted((r["athlete_id"], r["url"]) for r in again.athlete_url.collect()) == [(1, "/a"), (2, None), (3, None)]
