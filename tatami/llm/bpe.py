@@ -28,8 +28,8 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # The id of the row that ends a piece.
 END = 1 << 30
 
-MOST_CACHED = 600_000
-BATCH_BYTES = 1_000_000
+MOST_CACHED = 300_000
+BATCH_BYTES = 400_000
 
 # A place is a piece's number and a position in it. Each piece ends with a row that merges with
 # nothing, so neighbours in the whole table are neighbours in a piece. A merged pair keeps its
@@ -73,7 +73,7 @@ class Coder:
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, bytes] = {}
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         rows = [
             ((ranks[token[:k]] << 32) | ranks[token[k:]], rank)
             for token, rank in ranks.items()
@@ -138,10 +138,11 @@ def _coder(tokens: tuple[bytes, ...], ranks: tuple[int, ...]) -> Coder:
     return Coder(dict(zip(tokens, ranks, strict=True)))
 
 
-def _lots(texts: list, most: int):
+def _lots(texts: pa.Array, most: int, read=lambda text: text):
     """Consecutive lots of about ``most`` characters or ids."""
     lot, size = [], 0
-    for text in texts:
+    for value in texts:
+        text = read(value.as_py())
         lot.append(text)
         size += len(text)
         if size > most:
@@ -161,30 +162,36 @@ def _with_column(docs: DataFrame, name: str, kind: str, source, work) -> DataFra
     return map_batches(rest.withColumn("__source", source), run, rest.withColumn(name, F.lit(None).cast(kind)).schema)
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", packed: bool = False) -> DataFrame:
     """``docs`` with the token ids of each whole text, without special tokens.
 
-    Null and empty texts have no ids. Other columns pass unchanged; one already called ``ids`` is
-    replaced. Equal texts get equal ids.
+    Ids are an array or, if ``packed``, binary: little-endian unsigned 32-bit integers. Null and
+    empty texts have no ids. Other columns pass unchanged; one already called ``ids`` is replaced.
+    Equal texts get equal ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast((tuple(ranks), tuple(ranks.values())))
 
     def work(texts: pa.Array) -> pa.Array:
         coder = _coder(*shared.value)
-        packed = [p for lot in _lots(texts.to_pylist(), 4_000_000) for p in coder.encode(lot)]
-        offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
+        found = [p for lot in _lots(texts, 1_000_000) for p in coder.encode(lot)]
+        if packed:
+            return pa.array(found, pa.binary())
+        offsets = np.cumsum([0, *(len(p) // 4 for p in found)]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), "<i4"))
 
-    return _with_column(docs, ids, "array<int>", whole_text(), work)
+    return _with_column(docs, ids, "binary" if packed else "array<int>", whole_text(), work)
 
 
 def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
-    """``docs`` with the bytes that the token ids stand for; null and empty lists give no bytes."""
+    """``docs`` with the bytes that the token ids, an array or packed, stand for; null gives no bytes."""
     shared = docs.sparkSession.sparkContext.broadcast((tuple(ranks), tuple(ranks.values())))
 
+    def numbers(value: bytes | list[int] | None) -> np.ndarray:
+        return np.frombuffer(value, "<i4") if isinstance(value, bytes) else np.array(value or [], np.int32)
+
     def work(lists: pa.Array) -> pa.Array:
         coder = _coder(*shared.value)
-        rows = [x.values.to_numpy() for x in lists]
-        return pa.array([t for lot in _lots(rows, 1_000_000) for t in coder.decode(lot)], pa.binary())
+        found = (t for lot in _lots(lists, 300_000, numbers) for t in coder.decode(lot))
+        return pa.array(found, pa.binary())
 
-    return _with_column(docs, decoded, "binary", F.coalesce(ids, F.array().cast("array<int>")), work)
+    return _with_column(docs, decoded, "binary", F.col(ids), work)

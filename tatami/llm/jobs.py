@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tatami.llm import bpe, language, toxicity
-from tatami.llm.common import map_batches
 from tatami.llm.decontaminate import contaminated
 from tatami.llm.licenses import scan_licenses
 from tatami.llm.lines import drop_boilerplate
@@ -31,25 +28,17 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-    )
+    )
 
 
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of each document's byte-level BPE tokens, and of what they decode to."""
     ranks = bpe.read_ranks()
-
-    def digests(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids = batch.column("token_ids")
-        packed = [np.asarray(x.values).astype("<u4").tobytes() for x in ids]
-        return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(p) // 4 for p in packed], pa.int64()), pa.array(packed, pa.binary()), batch.column("decoded")],
-            ["doc_id", "n_tokens", "packed", "decoded"],
-        )
-
-    coded = bpe.decode(bpe.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks).drop("text"), ranks)
-    packed = map_batches(coded, digests, "doc_id long, n_tokens long, packed binary, decoded binary")
-    return packed.select(
-        "doc_id", "n_tokens", F.sha2("packed", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    coded = bpe.decode(bpe.encode(docs, ranks, packed=True).drop("text"), ranks)
+    return coded.select(
+        "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -171,7 +171,7 @@ def near_duplicates(
             [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
              pa.ListArray.from_arrays(offsets, values)],
             names=["id", "key", "n_shingles", "name", "signatures"],
-        )
+        )
 
     def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes = [shingle_set(text, words).tobytes() for text in batch.column("text").to_pylist()]
@@ -198,7 +198,7 @@ def near_duplicates(
     dealt = clusters.join(rows, "root").withColumn("blocks", blocks).select(
         "root", F.col("node").alias("name"), own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"),
         F.when(F.col("blocks") > 1, F.col("root")).otherwise(F.pmod(F.xxhash64("root"), F.lit(bundles))).alias("bundle"),
-    )
+    )
     one = sets.where("name IS NOT NULL").groupBy("name").agg(F.min("key").alias("key"))
     members = small_side(saved(clusters.join(one, clusters["node"] == one["name"]).select("key", "name"), "members"))
     member_texts = texts.select("key", "text").join(members, "key").select("name", "text")

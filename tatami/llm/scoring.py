@@ -155,7 +155,7 @@ def score_texts(docs: DataFrame, trains: Column, share_bytes: int = SHARE_BYTES)
     dealt = rest.select(
         *kept, text.alias("__text"), F.pmod(spread, F.lit(shares)).cast("int").alias("__share"),
         F.coalesce(trains, F.lit(False)).alias("__trains"),
-    )
+    )
 
     texts = dealt.select(F.col("__share").alias("share"), F.col("__text").alias("text"), F.col("__trains").alias("trains"))
     held = texts.repartition(shares, "share").mapInArrow(_held, "share int, key long, trained long")
@@ -187,7 +187,7 @@ def score_texts(docs: DataFrame, trains: Column, share_bytes: int = SHARE_BYTES)
     known = (
         held.where("key >= 0").join(values, F.col("key") == F.col("string")).select("share", "key", "value")
         .unionByName(word_rows.select("share", "key", F.col("count").cast("double").alias("value")))
-    )
+    )
 
     def scored(texts: pa.Table, known: pa.Table) -> pa.Table:
         order = np.argsort(known.column("key").to_numpy().view(np.uint64))
@@ -209,6 +209,6 @@ def score_texts(docs: DataFrame, trains: Column, share_bytes: int = SHARE_BYTES)
 
     schema = rest.drop("text").withColumns(
         {c: F.lit(0).cast("double" if c.endswith("score") else "long") for c in added}
-    ).schema
+    ).schema
     texts = dealt.drop("__trains")
     return texts.groupBy("__share").cogroup(known.groupBy("share")).applyInArrow(scored, schema)
