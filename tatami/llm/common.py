@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tatami.session import ensure_package_on_executors
 from tatami.sources.storage import work_folder
 
+LOT_ROWS = 1000
+
 SPACES = b" \t\n\x0b\x0c\r"
 
 
@@ -37,13 +39,14 @@ def text_key(name: str = "text") -> Column:
 
 
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
-    """``df`` with ``work`` applied to each Arrow batch; None gives no rows."""
+    """``df`` with ``work`` applied to lots of at most ``LOT_ROWS`` rows; None gives no rows."""
     ensure_package_on_executors(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows and (out := work(batch)) is not None:
-                yield out
+            for start in range(0, batch.num_rows, LOT_ROWS):
+                if (out := work(batch.slice(start, LOT_ROWS))) is not None:
+                    yield out
 
     return df.mapInArrow(run, schema)
 
