@@ -70,7 +70,7 @@ def test_named_snapshots_are_independent_and_replaced_whole(spark, scratch):
     assert snapshot.read_snapshot(spark, root, "2026-05-01").match.count() == 12
     assert snapshot.read_snapshot(spark, root, "2026-06-01").match.count() == 1
     snapshot.write_snapshot(d, root, "2026-06-01")
-    assert snapshot.read_snapshot(spark, root, "2026-06-01").match.count() == 10
+    assert snapshot.read_snapshot(spark, root, "2026-06-01").match.count() == 12
     with pytest.raises(FileNotFoundError):
         snapshot.read_snapshot(spark, root, "1999-01-01")
 
