@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tatami.llm.common import flat, map_batches, whole_text
@@ -29,27 +30,51 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 END = 1 << 30
 
 MOST_CACHED = 300_000
-BATCH_BYTES = 400_000
+BATCH_CHARS = 200_000
+WORD_CHARS = 60
 
 # A place is a piece's number and a position in it. Each piece ends with a row that merges with
 # nothing, so neighbours in the whole table are neighbours in a piece. A merged pair keeps its
 # first place; the second one is void. In a run of overlapping pairs every other one is merged.
-ENCODE_SQL = """
+CONTRACT_SQL = """
+found AS (SELECT place, after, row, merged FROM pairs JOIN merges USING (pair)),
+least AS (SELECT place >> 32 AS piece, min(merged) AS merged FROM found GROUP BY ALL),
+equal AS (
+  SELECT place, after, found.merged, row, row - row_number() OVER (ORDER BY place) AS run
+  FROM found JOIN least ON piece = place >> 32 AND least.merged = found.merged),
+chosen AS (SELECT place, after, merged FROM equal QUALIFY (row - min(row) OVER (PARTITION BY run)) % 2 = 0),
+edits AS (SELECT place, merged FROM chosen UNION ALL SELECT after, NULL FROM chosen)
+"""
+
+# Every step passes on all tokens of the pieces that are still open. That is quick, but keeps the
+# rows of all steps, so it is for pieces of few steps.
+ENCODE_WORDS_SQL = f"""
+WITH RECURSIVE tokens(place, id, open) AS (
+  SELECT place, id, true FROM pieces
+  UNION ALL
+  (WITH pairs AS (
+     SELECT place, (id::BIGINT << 32) | lead(id) OVER w AS pair, lead(place) OVER w AS after, row_number() OVER w AS row
+     FROM tokens WHERE open WINDOW w AS (ORDER BY place)),
+   {CONTRACT_SQL}
+   SELECT tokens.place, coalesce(edits.merged, id), piece IS NOT NULL
+   FROM tokens LEFT JOIN edits ON edits.place = tokens.place LEFT JOIN least ON piece = tokens.place >> 32
+   WHERE open AND (edits.place IS NULL OR edits.merged IS NOT NULL))
+)
+SELECT place >> 32 AS piece, id FROM tokens WHERE NOT open AND id < 1 << 30 ORDER BY place
+"""
+
+# Every step replaces tokens in place, so memory does not grow with the number of steps.
+ENCODE_LONG_SQL = f"""
 WITH RECURSIVE tokens(place, id) USING KEY (place) AS (
   SELECT place, id FROM pieces
   UNION
-  (WITH alive AS (
+  (WITH pairs AS (
      SELECT place, (id::BIGINT << 32) | lead(id) OVER w AS pair, lead(place) OVER w AS after, row_number() OVER w AS row
      FROM recurring.tokens
      WHERE id IS NOT NULL AND place >> 32 IN (SELECT place >> 32 FROM tokens)
      WINDOW w AS (ORDER BY place)),
-   found AS (SELECT place, after, row, merged FROM alive JOIN merges USING (pair)),
-   least AS (SELECT place >> 32 AS piece, min(merged) AS merged FROM found GROUP BY ALL),
-   equal AS (
-     SELECT place, after, found.merged, row, row - row_number() OVER (ORDER BY place) AS run
-     FROM found JOIN least ON piece = place >> 32 AND least.merged = found.merged),
-   chosen AS (SELECT place, after, merged FROM equal QUALIFY (row - min(row) OVER (PARTITION BY run)) % 2 = 0)
-   SELECT place, merged FROM chosen UNION ALL SELECT after, NULL FROM chosen)
+   {CONTRACT_SQL}
+   SELECT place, merged FROM edits)
 )
 SELECT place >> 32 AS piece, id FROM tokens WHERE id < 1 << 30 ORDER BY place
 """
@@ -87,7 +112,7 @@ class Coder:
             self.db.register("given", table)
             self.db.execute(f"CREATE TABLE {name} AS FROM given")
 
-    def learn(self, pieces: list[str]) -> None:
+    def learn(self, pieces: list[str], statement: str) -> None:
         """Encode pieces that are not known yet."""
         texts = [p.encode() for p in pieces]
         sizes = np.array([len(t) for t in texts], np.int64)
@@ -96,7 +121,7 @@ class Coder:
         ids = self.single[np.frombuffer(b"".join(texts), np.uint8)]
         place = np.concatenate([(number << 32) | offset, (np.arange(len(texts)) << 32) | sizes])
         self.db.register("pieces", pa.table({"place": place, "id": np.concatenate([ids, np.full(len(texts), END, np.int32)])}))
-        found = self.db.execute(ENCODE_SQL).fetchnumpy()
+        found = self.db.execute(statement).fetchnumpy()
         packed = np.asarray(found["id"]).astype("<u4").tobytes()
         ends = np.cumsum(np.bincount(np.asarray(found["piece"]), minlength=len(texts))) * 4
         start = 0
@@ -108,22 +133,13 @@ class Coder:
         """Per text its ids as little-endian unsigned 32-bit integers."""
         if len(self.known) > MOST_CACHED:
             self.known.clear()
-        found = []
-        for text in texts:
-            pieces = self.split(text)
-            new = list({p for p in pieces if p not in self.known})
-            found.append((pieces, new))
-        fresh = list(dict.fromkeys(p for _, new in found for p in new))
-        size, lot = 0, []
-        for piece in fresh:
-            lot.append(piece)
-            size += len(piece)
-            if size > BATCH_BYTES:
-                self.learn(lot)
-                size, lot = 0, []
-        if lot:
-            self.learn(lot)
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces, _ in found]
+        split = [self.split(text) for text in texts]
+        fresh = list(dict.fromkeys(p for pieces in split for p in pieces if p not in self.known))
+        words = [p for p in fresh if len(p) <= WORD_CHARS]
+        for statement, new in ((ENCODE_WORDS_SQL, words), (ENCODE_LONG_SQL, [p for p in fresh if len(p) > WORD_CHARS])):
+            for lot in _lots(new, BATCH_CHARS):
+                self.learn(lot, statement)
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
         sizes = [len(x) for x in ids]
@@ -138,13 +154,12 @@ def _coder(tokens: tuple[bytes, ...], ranks: tuple[int, ...]) -> Coder:
     return Coder(dict(zip(tokens, ranks, strict=True)))
 
 
-def _lots(texts: pa.Array, most: int, read=lambda text: text):
+def _lots(values: Iterable, most: int) -> Iterator[list]:
     """Consecutive lots of about ``most`` characters or ids."""
     lot, size = [], 0
-    for value in texts:
-        text = read(value.as_py())
-        lot.append(text)
-        size += len(text)
+    for value in values:
+        lot.append(value)
+        size += len(value)
         if size > most:
             yield lot
             lot, size = [], 0
@@ -152,14 +167,33 @@ def _lots(texts: pa.Array, most: int, read=lambda text: text):
         yield lot
 
 
-def _with_column(docs: DataFrame, name: str, kind: str, source, work) -> DataFrame:
-    rest = docs.drop(name)
+def _coded(docs: DataFrame, ranks: dict[bytes, int], source: Column, columns: dict[str, str], work: Callable) -> DataFrame:
+    """``docs`` with the new ``columns`` (name to type) that ``work(coder, values of source)`` gives."""
+    rest = docs.drop(*columns)
     fields = [f.name for f in rest.schema.fields]
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(ranks), tuple(ranks.values())))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*(batch.column(f) for f in fields), work(batch.column("__source"))], [*fields, name])
+        found = work(_coder(*shared.value), batch.column("__source"))
+        return pa.RecordBatch.from_arrays([*(batch.column(f) for f in fields), *found], [*fields, *columns])
+
+    schema = rest.withColumns({name: F.lit(None).cast(kind) for name, kind in columns.items()}).schema
+    return map_batches(rest.withColumn("__source", source), run, schema)
+
+
+def _encoded(coder: Coder, texts: pa.Array) -> list[bytes]:
+    return [p for lot in _lots((t.as_py() for t in texts), 1_000_000) for p in coder.encode(lot)]
+
 
-    return map_batches(rest.withColumn("__source", source), run, rest.withColumn(name, F.lit(None).cast(kind)).schema)
+def _decoded(coder: Coder, lists: Iterable[np.ndarray]) -> pa.Array:
+    return pa.array((t for lot in _lots(lists, 300_000) for t in coder.decode(lot)), pa.binary())
+
+
+def _ids(found: list[bytes], packed: bool) -> pa.Array:
+    if packed:
+        return pa.array(found, pa.binary())
+    offsets = np.cumsum([0, *(len(p) // 4 for p in found)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), "<i4"))
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", packed: bool = False) -> DataFrame:
@@ -169,29 +203,26 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", pac
     empty texts have no ids. Other columns pass unchanged; one already called ``ids`` is replaced.
     Equal texts get equal ids.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(ranks), tuple(ranks.values())))
-
-    def work(texts: pa.Array) -> pa.Array:
-        coder = _coder(*shared.value)
-        found = [p for lot in _lots(texts, 1_000_000) for p in coder.encode(lot)]
-        if packed:
-            return pa.array(found, pa.binary())
-        offsets = np.cumsum([0, *(len(p) // 4 for p in found)]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), "<i4"))
-
-    return _with_column(docs, ids, "binary" if packed else "array<int>", whole_text(), work)
+    kind = "binary" if packed else "array<int>"
+    return _coded(docs, ranks, whole_text(), {ids: kind}, lambda coder, texts: [_ids(_encoded(coder, texts), packed)])
 
 
 def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that the token ids, an array or packed, stand for; null gives no bytes."""
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(ranks), tuple(ranks.values())))
 
     def numbers(value: bytes | list[int] | None) -> np.ndarray:
         return np.frombuffer(value, "<i4") if isinstance(value, bytes) else np.array(value or [], np.int32)
 
-    def work(lists: pa.Array) -> pa.Array:
-        coder = _coder(*shared.value)
-        found = (t for lot in _lots(lists, 300_000, numbers) for t in coder.decode(lot))
-        return pa.array(found, pa.binary())
+    return _coded(docs, ranks, F.col(ids), {decoded: "binary"}, lambda coder, lists: [_decoded(coder, (numbers(v.as_py()) for v in lists))])
+
+
+def encode_and_decode(
+    docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", decoded: str = "decoded", packed: bool = False
+) -> DataFrame:
+    """What ``decode(encode(docs))`` gives, with one Python process per task instead of two."""
+
+    def work(coder: Coder, texts: pa.Array) -> list[pa.Array]:
+        found = _encoded(coder, texts)
+        return [_ids(found, packed), _decoded(coder, (np.frombuffer(p, "<i4") for p in found))]
 
-    return _with_column(docs, decoded, "binary", F.col(ids), work)
+    return _coded(docs, ranks, whole_text(), {ids: "binary" if packed else "array<int>", decoded: "binary"}, work)

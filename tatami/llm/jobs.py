@@ -35,7 +35,7 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of each document's byte-level BPE tokens, and of what they decode to."""
     ranks = bpe.read_ranks()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    coded = bpe.decode(bpe.encode(docs, ranks, packed=True).drop("text"), ranks)
+    coded = bpe.encode_and_decode(docs, ranks, packed=True)
     return coded.select(
         "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

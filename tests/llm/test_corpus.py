@@ -75,7 +75,9 @@ def test_tokens_are_those_of_the_public_library(spark, texts):
     ranks = bpe.read_ranks()
     coder = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     odd = [*texts, "日本語のテキスト", "<|endoftext|>", "x" * 999 + "\0", "\t\n  a"]
-    for row in bpe.decode(bpe.encode(frame(spark, odd), ranks), ranks).collect():
+    apart = bpe.decode(bpe.encode(frame(spark, odd), ranks), ranks)
+    together = bpe.encode_and_decode(frame(spark, odd), ranks)
+    for row in apart.unionByName(together).collect():
         text = odd[row["doc_id"]] or ""
         assert row["token_ids"] == coder.encode_ordinary(text)
         assert bytes(row["decoded"]) == text.encode()
