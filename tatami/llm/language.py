@@ -51,14 +51,22 @@ class LanguageModel:
         return counts @ self.weights / np.maximum(counts.sum(axis=-1, keepdims=True), 1) + self.bias
 
 
+def dense(counts: list[tuple[np.ndarray, np.ndarray]], chosen: np.ndarray) -> np.ndarray:
+    """The chosen rows of sparse counts, each one given as its buckets and how often they are hit."""
+    rows = np.zeros((len(chosen), BUCKETS), np.float32)
+    for row, k in zip(rows, chosen, strict=True):
+        buckets, hits = counts[k]
+        row[buckets] = hits
+    return rows
+
+
 def train(
-    counts: list[np.ndarray], labels: list[str], dimensions: int = 16, epochs: int = 12, rate: float = 20.0, precision: float = 0.99
+    counts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dimensions: int = 16, epochs: int = 12, rate: float = 20.0, precision: float = 0.99
 ) -> LanguageModel | None:
-    """A model of the labelled count vectors; None without any. Every fifth row only calibrates."""
+    """A model of the labelled sparse counts; None without any. Every fifth row only calibrates."""
     if not labels:
         return None
     languages = sorted(set(labels))
-    rows = np.stack(counts)
     target = np.array([languages.index(x) for x in labels])
     held = np.arange(len(labels)) % 5 == 4 if len(labels) >= 20 else np.zeros(len(labels), bool)
     random = np.random.default_rng(0)
@@ -69,7 +77,8 @@ def train(
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for batch in np.array_split(random.permutation(fitted), max(1, len(fitted) // 32)):
-            mean = rows[batch] / rows[batch].sum(axis=1, keepdims=True)
+            rows = dense(counts, batch)
+            mean = rows / rows.sum(axis=1, keepdims=True)
             hidden = mean @ embedding
             error = LanguageModel(languages, embedding, bias).probabilities(hidden @ layer + bias)
             error[np.arange(len(batch)), target[batch]] -= 1
@@ -80,7 +89,7 @@ def train(
             embedding -= step * gradient
     model = LanguageModel(languages, embedding @ layer, bias)
     if held.any():
-        logits = model.logits(rows[held])
+        logits = np.concatenate([model.logits(dense(counts, part)) for part in np.array_split(np.flatnonzero(held), 10)])
 
         def loss(temperature: float) -> float:
             model.temperature = temperature
@@ -99,18 +108,16 @@ def fit_language(rows: DataFrame, label: str = "lang", most_rows: int = 4000) ->
     """A model learned from ``rows(text, label)``; at most ``most_rows`` of them, null labels left out."""
 
     def described(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts = [subword_counts(t).astype(np.uint32) for t in batch.column("text").to_pylist()]
-        used = [np.flatnonzero(c).astype(np.int32) for c in counts]
-        values = [c[u].astype(np.int64) for c, u in zip(counts, used, strict=True)]
+        used, values = [], []
+        for text in batch.column("text").to_pylist():
+            counts = subword_counts(text)
+            used.append(np.flatnonzero(counts).astype(np.int32))
+            values.append(counts[used[-1]])
         return pa.RecordBatch.from_arrays([pa.array(used), pa.array(values), batch.column("label")], ["used", "values", "label"])
 
-    sample = map_batches(labelled_sample(rows, label, most_rows), described, "used array<int>, values array<long>, label string")
+    sample = map_batches(labelled_sample(rows, label, most_rows), described, "used array<int>, values array<float>, label string")
     found = sample.toArrow()
-    counts = []
-    for used, values in zip(found.column("used"), found.column("values"), strict=True):
-        row = np.zeros(BUCKETS, np.float32)
-        row[used.values.to_numpy()] = values.values.to_numpy()
-        counts.append(row)
+    counts = [(u.values.to_numpy(), v.values.to_numpy()) for u, v in zip(found.column("used"), found.column("values"), strict=True)]
     return train(counts, found.column("label").to_pylist())
 
 
