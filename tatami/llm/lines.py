@@ -3,6 +3,10 @@
 Pages are grouped by host. A line is boilerplate of a host when the share of its pages that
 contain the line exceeds a ratio, so a menu of a small site goes while a sentence that many
 unrelated sites quote stays.
+
+Templates often belong to one section of a site, and pages written one by one hardly ever share a
+line, so the ratio is one page in a hundred. On small sites, where that is less than a page or a
+few, a minimum number of pages keeps lines that are alike by chance.
 """
 
 from __future__ import annotations
@@ -40,7 +44,7 @@ def boilerplate_lines(pages: DataFrame, ratio: float, least_pages: int, host: st
 
 
 def drop_boilerplate(
-    pages: DataFrame, ratio: float = 0.1, least_pages: int = 5, host: str = "source", text: str = "text"
+    pages: DataFrame, ratio: float = 0.01, least_pages: int = 5, host: str = "source", text: str = "text"
 ) -> DataFrame:
     """``pages`` with boilerplate lines cut from the text, and their number in ``lines_dropped``.
 

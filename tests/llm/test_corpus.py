@@ -159,6 +159,13 @@ def test_boilerplate_goes_by_share_of_a_source(spark):
     assert drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_boilerplate_of_one_section_of_a_large_source(spark):
+    texts = [f"only here {i}" + "\nSection menu" * (i % 33 == 0) + "\nby chance" * (i % 250 == 0) for i in range(2000)]
+    docs = frame(spark, texts, source=["large"] * 1990 + ["small"] * 10)
+    found = {r["doc_id"]: r["text"] for r in drop_boilerplate(docs).collect()}
+    assert found == {i: t.replace("\nSection menu", "") if i < 1990 else t for i, t in enumerate(texts)}
+
+
 def test_benchmark_items_are_found_with_small_changes(spark):
     words = [f"word{i}" for i in range(400)]
     item = words[:60]
