@@ -54,9 +54,13 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    # SPDX lists no identifier for it, but allows names of this form.
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
 
-_MENTION = re.compile(r"(?i)licen[sc]|permission|redistribut|free software")
+# Names and version numbers tell licences apart, so notices of so few words must agree in every one.
+EXACT_WORDS = 15
+
 _WORD = re.compile(r"[^\s\"'(),;:]+")
 
 
@@ -64,6 +68,18 @@ def _words(text: str) -> list[str]:
     return [w.lower().rstrip(".") for w in _WORD.findall(text)]
 
 
+def _marks(words: list[str], similarity: float) -> list[int]:
+    """Positions of the longest words, so many that every notice close enough to the template holds one of them."""
+    spare = int((1 - similarity) * len(words)) + 1 if len(words) > EXACT_WORDS else 0
+    return sorted(range(len(words)), key=lambda k: -len(words[k]))[: spare + 1]
+
+
+def _mentions(templates: tuple[tuple[str, str], ...], similarity: float) -> str:
+    """A pattern that finds at least one place in each notice."""
+    listed = [_words(text) for _, text in templates]
+    return "(?i)" + "|".join(sorted({re.escape(words[k]) for words in listed for k in _marks(words, similarity)}))
+
+
 class Scanner:
     """Templates ready to serve as dictionaries."""
 
@@ -92,8 +108,7 @@ class Scanner:
             missing = [w for kind, a, b, _, _ in steps if kind != "equal" for w in words[a:b]]
             added = [w for kind, _, _, a, b in steps if kind != "equal" for w in own[a:b]]
             alike = 1 - max(len(missing), len(added)) / max(len(words), len(own), 1)
-            # Names and version numbers tell licences apart, so short notices must agree in every word.
-            if alike >= (similarity if len(words) > 15 else 1):
+            if alike >= (similarity if len(words) > EXACT_WORDS else 1):
                 return name, end, saving, alike, missing, added
         return None
 
@@ -108,13 +123,14 @@ def scan_licenses(
     the notice differs from it. Null and empty texts have no notices; repeated rows give equal rows.
     """
     kind = docs.schema[id_column].dataType.simpleString()
+    mentions = _mentions(templates, similarity)
 
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         scanner = Scanner(templates)
         rows, found = [], []
         for row, text in enumerate(batch.column("text").to_pylist()):
             done = 0
-            for mention in _MENTION.finditer(text):
+            for mention in re.finditer(mentions, text):
                 if mention.start() < done:
                     continue
                 # The sentence that mentions a licence may begin the notice or continue one.
@@ -132,6 +148,6 @@ def scan_licenses(
         names = [id_column, "license", "start", "end", "saving", "similarity", "missing", "added"]
         return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *columns, *words], names)
 
-    texts = docs.where(F.col("text").rlike(_MENTION.pattern)).select(id_column, whole_text().alias("text"))
+    texts = docs.where(F.col("text").rlike(mentions)).select(id_column, whole_text().alias("text"))
     schema = f"`{id_column}` {kind}, license string, start long, end long, saving double, similarity double"
     return map_batches(texts, scan, schema + ", missing array<string>, added array<string>")

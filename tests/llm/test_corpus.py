@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tatami.llm import bpe, language, toxicity
 from tatami.llm.decontaminate import contaminated, without_contaminated
-from tatami.llm.licenses import scan_licenses
+from tatami.llm.licenses import TEMPLATES, scan_licenses
 from tatami.llm.lines import drop_boilerplate
 from tatami.llm.nearest import nearest
 from tatami.llm.ngram_join import near_duplicates, one_of_each, part_signatures
@@ -248,6 +248,12 @@ def test_license_notices_and_their_differences(spark):
     ]
 
 
+def test_every_license_template_is_found(spark):
+    texts = [f"Text.\n{notice}\nMore" for _, notice in TEMPLATES]
+    found = {r["doc_id"]: r["license"] for r in scan_licenses(frame(spark, texts)).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(TEMPLATES)} and "All rights reserved." in dict(TEMPLATES).values()
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).limit(0)
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
