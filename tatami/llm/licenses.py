@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import difflib
 import re
+from collections import Counter
 
 import pyarrow as pa
 import zstandard
@@ -64,14 +65,22 @@ EXACT_WORDS = 15
 _WORD = re.compile(r"[^\s\"'(),;:]+")
 
 
+def _plain(word: str) -> str:
+    return word.lower().rstrip(".")
+
+
 def _words(text: str) -> list[str]:
-    return [w.lower().rstrip(".") for w in _WORD.findall(text)]
+    return [_plain(w) for w in _WORD.findall(text)]
+
+
+def _spare(words: list[str], similarity: float) -> int:
+    """How many words a notice may lack or add, rounded up."""
+    return int((1 - similarity) * len(words)) + 1 if len(words) > EXACT_WORDS else 0
 
 
 def _marks(words: list[str], similarity: float) -> list[int]:
     """Positions of the longest words, so many that every notice close enough to the template holds one of them."""
-    spare = int((1 - similarity) * len(words)) + 1 if len(words) > EXACT_WORDS else 0
-    return sorted(range(len(words)), key=lambda k: -len(words[k]))[: spare + 1]
+    return sorted(range(len(words)), key=lambda k: -len(words[k]))[: _spare(words, similarity) + 1]
 
 
 def _mentions(templates: tuple[tuple[str, str], ...], similarity: float) -> str:
@@ -83,64 +92,98 @@ def _mentions(templates: tuple[tuple[str, str], ...], similarity: float) -> str:
 class Scanner:
     """Templates ready to serve as dictionaries."""
 
-    def __init__(self, templates: tuple[tuple[str, str], ...]):
+    def __init__(self, templates: tuple[tuple[str, str], ...], similarity: float):
         plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
         self.plain = plain.compress
+        self.similarity = similarity
         self.templates = []
+        self.marks: dict[str, list[tuple[int, int]]] = {}
         for name, text in templates:
             known = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             helped = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False, write_dict_id=False)
-            self.templates.append((name, text, _words(text), helped.compress))
-
-    def notice(self, text: str, start: int, similarity: float) -> tuple | None:
-        """The licence whose notice begins at ``start``: name, end, saving, similarity, missing and added words."""
+            words = _words(text)
+            for k in _marks(words, similarity):
+                self.marks.setdefault(words[k], []).append((len(self.templates), k))
+            self.templates.append((name, text, words, Counter(words), _spare(words, similarity), helped.compress))
+
+    def may_match(self, template: int, own: list[str], start: int) -> bool:
+        """Whether the words from ``start`` on are, in any order, close enough to those of the template."""
+        _, _, words, counts, spare, _ = self.templates[template]
+        if not spare:
+            return own[start : start + len(words)] == words
+        return (counts & Counter(own[start : start + len(words) + spare])).total() >= self.similarity * len(words) - 1e-9
+
+    def starts(self, own: list[str]) -> list[int]:
+        """Words at which a notice may begin: where a mark of a template puts its first word, give or take some edits."""
+        found = set()
+        for at, word in enumerate(own):
+            for template, k in self.marks.get(word, ()):
+                spare = self.templates[template][4]
+                for start in range(max(0, at - k - spare), at - k + spare + 1):
+                    if start not in found and self.may_match(template, own, start):
+                        found.add(start)
+        return sorted(found)
+
+    def notice(self, text: str, spans: list[tuple[int, int]], own: list[str], start: int) -> tuple | None:
+        """The licence whose notice begins at word ``start``: name, start, end, saving, similarity, missing and added words."""
         ranked = []
-        for name, template, words, compress in self.templates:
-            # As much text as the template has words, and a little more.
-            ends = [m.end() for m, _ in zip(_WORD.finditer(text, start), range(len(words)), strict=False)]
-            block = text[start : ends[-1]].encode()
+        begin = spans[start][0]
+        for name, template, words, _, spare, compress in self.templates:
+            # As much text as the template has words.
+            block = text[begin : spans[min(start + len(words), len(spans)) - 1][1]].encode()
             saved = len(self.plain(block)) - len(compress(block))
-            ranked.append((saved / max(len(block), len(template)), name, words, ends[-1]))
+            ranked.append((saved / max(len(block), len(template)), name, words, spare))
         ranked.sort(key=lambda r: -r[0])
-        for saving, name, words, end in ranked[:3]:
-            own = _words(text[start:end])
-            steps = difflib.SequenceMatcher(None, words, own, autojunk=False).get_opcodes()
+        for saving, name, words, spare in ranked[:3]:
+            # Added words push the end of a notice back; what follows its last word is no part of it.
+            block = own[start : start + len(words) + spare]
+            steps = difflib.SequenceMatcher(None, words, block, autojunk=False).get_opcodes()
+            kind, a, b, c, d = steps[-1]
+            steps[-1] = kind, a, b, c, min(d, c + b - a)
             missing = [w for kind, a, b, _, _ in steps if kind != "equal" for w in words[a:b]]
-            added = [w for kind, _, _, a, b in steps if kind != "equal" for w in own[a:b]]
-            alike = 1 - max(len(missing), len(added)) / max(len(words), len(own), 1)
-            if alike >= (similarity if len(words) > EXACT_WORDS else 1):
-                return name, end, saving, alike, missing, added
+            added = [w for kind, _, _, a, b in steps if kind != "equal" for w in block[a:b]]
+            alike = 1 - max(len(missing), len(added)) / len(words)
+            if alike >= (self.similarity if spare else 1):
+                return name, begin, spans[start + steps[-1][4] - 1][1], saving, alike, missing, added
         return None
 
+    def notices(self, text: str) -> list[tuple]:
+        """All notices of a text. Of overlapping ones the first stays, unless the same licence fits better a little later."""
+        spans = [m.span() for m in _WORD.finditer(text)]
+        own = [_plain(text[a:b]) for a, b in spans]
+        found: list[tuple] = []
+
+        def edits(notice: tuple) -> tuple[int, int]:
+            return len(notice[5]), len(notice[6])
+
+        for start in self.starts(own):
+            apart = not found or spans[start][0] >= found[-1][2]
+            if result := self.notice(text, spans, own, start):
+                if apart:
+                    found.append(result)
+                elif result[0] == found[-1][0] and edits(result) < edits(found[-1]):
+                    found[-1] = result
+        return found
+
 
 def scan_licenses(
     docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, similarity: float = 0.9, id_column: str = "doc_id"
 ) -> DataFrame:
     """``doc_id, license, start, end, saving, similarity, missing, added``: one row for each notice found.
 
-    start and end count characters of the text. Notices begin with a sentence or line. saving is the
+    start and end count characters of the text. Notices may begin anywhere in it. saving is the
     share of the block's bytes that the template spares; missing and added list the words in which
     the notice differs from it. Null and empty texts have no notices; repeated rows give equal rows.
     """
     kind = docs.schema[id_column].dataType.simpleString()
-    mentions = _mentions(templates, similarity)
 
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        scanner = Scanner(templates)
+        scanner = Scanner(templates, similarity)
         rows, found = [], []
         for row, text in enumerate(batch.column("text").to_pylist()):
-            done = 0
-            for mention in re.finditer(mentions, text):
-                if mention.start() < done:
-                    continue
-                # The sentence that mentions a licence may begin the notice or continue one.
-                start = max(done, *(text.rfind(c, 0, mention.start()) + 1 for c in "\n.:;!?"))
-                while start < len(text) and text[start].isspace():
-                    start += 1
-                if result := scanner.notice(text, start, similarity):
-                    rows.append(row)
-                    found.append((result[0], start, *result[1:]))
-                    done = result[1]
+            for notice in scanner.notices(text):
+                rows.append(row)
+                found.append(notice)
         if not rows:
             return None
         columns = [pa.array(c) for c in list(zip(*found, strict=True))[:5]]
@@ -148,6 +191,6 @@ def scan_licenses(
         names = [id_column, "license", "start", "end", "saving", "similarity", "missing", "added"]
         return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *columns, *words], names)
 
-    texts = docs.where(F.col("text").rlike(mentions)).select(id_column, whole_text().alias("text"))
+    texts = docs.where(F.col("text").rlike(_mentions(templates, similarity))).select(id_column, whole_text().alias("text"))
     schema = f"`{id_column}` {kind}, license string, start long, end long, saving double, similarity double"
     return map_batches(texts, scan, schema + ", missing array<string>, added array<string>")

@@ -254,6 +254,18 @@ def test_every_license_template_is_found(spark):
     assert found == {i: name for i, (name, _) in enumerate(TEMPLATES)} and "All rights reserved." in dict(TEMPLATES).values()
 
 
+def test_license_notices_within_sentences(spark):
+    grant = dict(reversed(TEMPLATES))["ISC"]
+    edited = grant.replace("Permission to use", "Permission is given to use")
+    notices = ["licensed under the MIT License.", "All rights reserved.", grant, edited, "Licensed under CC BY 4.0."]
+    texts = [f"This project, like all of our other small projects and tools, is {notice} More of it." for notice in notices]
+    texts.append("".join(texts))
+    found = {}
+    for r in scan_licenses(frame(spark, texts)).orderBy("doc_id", "start").collect():
+        found.setdefault(r["doc_id"], []).append(texts[r["doc_id"]][r["start"] : r["end"]])
+    assert found == {i: [notice] for i, notice in enumerate(notices)} | {5: notices}
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).limit(0)
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
