@@ -1,7 +1,8 @@
 """Licence notices in texts, recognised by how well a known wording helps to compress them.
 
 Blocks that speak of licences are compressed alone and with each template as a dictionary. The
-template that saves most is the likeliest, and a comparison word by word confirms or refuses it.
+template that saves most is the likeliest. A comparison word by word confirms or refuses it, and
+the next one is tried.
 """
 
 from __future__ import annotations
@@ -128,13 +129,15 @@ class Scanner:
         """The licence whose notice begins at word ``start``: name, start, end, saving, similarity, missing and added words."""
         ranked = []
         begin = spans[start][0]
-        for name, template, words, _, spare, compress in self.templates:
+        for k, (name, template, words, _, spare, compress) in enumerate(self.templates):
+            if not self.may_match(k, own, start):
+                continue
             # As much text as the template has words.
             block = text[begin : spans[min(start + len(words), len(spans)) - 1][1]].encode()
             saved = len(self.plain(block)) - len(compress(block))
             ranked.append((saved / max(len(block), len(template)), name, words, spare))
         ranked.sort(key=lambda r: -r[0])
-        for saving, name, words, spare in ranked[:3]:
+        for saving, name, words, spare in ranked:
             # Added words push the end of a notice back; what follows its last word is no part of it.
             block = own[start : start + len(words) + spare]
             steps = difflib.SequenceMatcher(None, words, block, autojunk=False).get_opcodes()

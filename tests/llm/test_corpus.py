@@ -266,6 +266,13 @@ def test_license_notices_within_sentences(spark):
     assert found == {i: [notice] for i, notice in enumerate(notices)} | {5: notices}
 
 
+def test_license_notices_in_capitals(spark):
+    """They share few bytes with any template, so the right one need not rank high."""
+    short = [(name, text) for name, text in TEMPLATES if len(text) < 100]
+    found = {r["doc_id"]: r["license"] for r in scan_licenses(frame(spark, [text.upper() for _, text in short])).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(short)}
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).limit(0)
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
