@@ -46,7 +46,12 @@ def nearest_centre(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def best_cells(first: np.ndarray, second: np.ndarray, filled: np.ndarray, wanted: int) -> list[int]:
-    """Cells by descending sum of their halves' products, until they hold ``wanted`` vectors."""
+    """Cells by descending sum of their halves' products, until they hold ``wanted`` vectors.
+
+    One cell counts for a hundredth of them at most, so a crowd of copies does not end the walk
+    before it has seen the other cells.
+    """
+    most = max(1, wanted // 100)
     a, b = np.argsort(-first, kind="stable"), np.argsort(-second, kind="stable")
     heap, seen, cells, held = [(-(first[a[0]] + second[b[0]]), 0, 0)], {(0, 0)}, [], 0
     while heap and held < wanted:
@@ -54,7 +59,7 @@ def best_cells(first: np.ndarray, second: np.ndarray, filled: np.ndarray, wanted
         cell = int(a[i]) * len(second) + int(b[j])
         if filled[cell]:
             cells.append(cell)
-            held += filled[cell]
+            held += min(filled[cell], most)
         for x, y in ((i + 1, j), (i, j + 1)):
             if x < len(a) and y < len(b) and (x, y) not in seen:
                 seen.add((x, y))
@@ -94,7 +99,7 @@ def nearest(
 
     Nearest means the largest inner product in double precision, ties to the smaller id. All
     other ids are candidates, and queries with fewer than ``top`` get them all. A query ranks the
-    vectors of its best cells, ``share`` of all and ``least`` at least. The codebooks are learned from
+    vectors of its best cells, ``share`` of all and ``least`` at least, and more where a cell is crowded. The codebooks are learned from
     at most 20,000 vectors; every vector is indexed. Null ids and vectors that are null, zero, of
     another length than most or hold null or non-finite numbers take no part. Repeated rows count once.
     """

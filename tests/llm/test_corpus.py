@@ -137,6 +137,21 @@ def test_nearest_vectors_are_found(spark):
     assert nearest(table.where("vec_id >= 5000"), "true").count() == 0
 
 
+@pytest.mark.parametrize("copies", [3000])
+def test_nearest_vectors_beside_a_crowd_of_copies(spark, copies):
+    """With the usual settings, on more vectors than the least that a query ranks."""
+    vectors = np.random.default_rng(0).normal(size=(9000, 32))
+    towards = vectors @ vectors[0] / np.linalg.norm(vectors, axis=1) / np.linalg.norm(vectors[0])
+    queries = [i for i in range(1, 6000) if towards[i] > 0.3][:100]
+    vectors[9000 - copies :] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest(table, f"vec_id IN ({', '.join(map(str, queries))})", top=10).collect()
+    scores = vectors[queries] @ vectors.T
+    scores[range(len(queries)), queries] = -np.inf
+    least = dict(zip(queries, np.sort(scores, axis=1)[:, -10], strict=True))
+    assert len(found) == 1000 and sum(r["score"] >= least[r["query_id"]] - 1e-9 for r in found) >= 900
+
+
 def test_language_of_held_out_texts(spark):
     pick = random.Random(3)
     parts = {"en": ["the", "ing", "wh", "tion"], "de": ["sch", "ung", "ein", "ü"], "fr": ["eau", "oi", "ç", "ment"]}
