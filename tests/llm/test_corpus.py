@@ -137,7 +137,7 @@ def test_nearest_vectors_are_found(spark):
     assert nearest(table.where("vec_id >= 5000"), "true").count() == 0
 
 
-@pytest.mark.parametrize("copies", [3000])
+@pytest.mark.parametrize("copies", [0, 3000])
 def test_nearest_vectors_beside_a_crowd_of_copies(spark, copies):
     """With the usual settings, on more vectors than the least that a query ranks."""
     vectors = np.random.default_rng(0).normal(size=(9000, 32))
