@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -133,14 +134,16 @@ def small_side(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
 def labelled_sample(rows: DataFrame, label: str, most_rows: int) -> DataFrame:
     """``text, label`` of at most ``most_rows`` rows with a label, chosen by a hash of their text.
 
-    The same rows are chosen on every run. A first cut by the hash leaves few more than that many
-    rows to be sorted, however many there are.
+    The same rows are chosen on every run. If there are more rows, copies count once, so that they
+    do not take the places of other texts. A first cut by the hash leaves few more than that many
+    texts to be sorted, however many there are.
     """
     known = rows.where(F.col(label).isNotNull())
-    share = min(1.0, 1.2 * most_rows / max(1, known.count()))
     chosen = known.select(whole_text().alias("text"), F.col(label).alias("label"), F.xxhash64("text").alias("hash"))
-    if share < 1:
-        chosen = chosen.where(F.pmod("hash", F.lit(1_000_000)) < int(share * 1_000_000))
+    there = chosen.agg(F.count("*").alias("rows"), F.approx_count_distinct("hash", 0.02).alias("texts")).first()
+    if there["rows"] > most_rows:
+        share = min(1.0, 1.2 * most_rows / max(1, there["texts"]))
+        chosen = chosen.where(F.pmod("hash", F.lit(1_000_000)) < math.ceil(share * 1_000_000)).dropDuplicates(["hash", "label"])
     return chosen.orderBy("hash", "label").limit(most_rows).select("text", "label")
 
 

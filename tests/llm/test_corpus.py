@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tatami.llm import bpe, language, toxicity
+from tatami.llm.common import labelled_sample
 from tatami.llm.decontaminate import contaminated, without_contaminated
 from tatami.llm.licenses import TEMPLATES, scan_licenses
 from tatami.llm.lines import drop_boilerplate
@@ -166,6 +167,11 @@ def test_language_of_held_out_texts(spark):
     assert language.identify_language(docs, nothing).where("lang_pred <> 'und'").count() == 0
 
 
+def test_copies_leave_room_for_other_texts_in_a_sample(spark):
+    docs = frame(spark, [f"text {i % 10}" for i in range(1000)])
+    assert {r["text"] for r in labelled_sample(docs, "key", 10).collect()} == {f"text {i}" for i in range(10)}
+
+
 def test_boilerplate_goes_by_share_of_a_source(spark):
     rows = [(i, f"menu\nown {i}\n\n menu ", "big") for i in range(8)] + [(9, "menu\nx", "small"), (10, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
