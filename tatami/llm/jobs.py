@@ -11,6 +11,7 @@ from tatami.llm.licenses import scan_licenses
 from tatami.llm.lines import drop_boilerplate
 from tatami.llm.nearest import nearest
 from tatami.llm.ngram_join import near_duplicates
+from tatami.llm.private import KINDS, find_private, fit_finder, sample_contexts
 from tatami.llm.repeats import remove_repeats
 from tatami.llm.scoring import score_texts
 from tatami.sources.tables import read_table
@@ -88,3 +89,23 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in all documents, with their place and how they differ from the usual wording."""
     return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts and a digest of strict finds, and all spans as text."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_private(docs, fit_finder(sample_contexts(docs)))
+    strict = F.filter("spans", lambda s: s["strict"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
