@@ -11,6 +11,7 @@ from tatami.llm.licenses import scan_licenses
 from tatami.llm.lines import drop_boilerplate
 from tatami.llm.nearest import nearest
 from tatami.llm.ngram_join import near_duplicates
+from tatami.llm.phrases import collocations
 from tatami.llm.private import KINDS, find_private, fit_finder, sample_contexts
 from tatami.llm.repeats import remove_repeats
 from tatami.llm.scoring import score_texts
@@ -109,3 +110,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(strict), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most often against chance."""
+    return collocations(read_table(spark, tables_dir, "documents"), least=100, top=2000)
