@@ -64,3 +64,14 @@ def new_run_id() -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for ``purpose`` under the shared checkpoint directory."""
     return f"{checkpoint_dir(spark).rstrip('/')}/tatami-work/{purpose}-{new_run_id()}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint directory and read back.
+
+    Like :func:`checkpointed` it cuts the lineage. Spark also learns the table's true size, so later
+    joins with a small one broadcast it instead of shuffling both sides.
+    """
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
