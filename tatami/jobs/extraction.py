@@ -14,8 +14,9 @@ from tatami.operators import extract as ext
 from tatami.operators import html
 from tatami.operators import resolve as res
 from tatami.plans import extraction as plan
+from tatami.plans import monthly
 from tatami.sources.snapshot import read_snapshot, read_snapshot_folder, write_snapshot
-from tatami.sources.storage import work_folder
+from tatami.sources.storage import new_run_id, work_folder
 from tatami.sources.tables import ATHLETE_PAGES_TABLE, ROSTER_PAGES_TABLE, read_table
 
 # Address of the records site whose pages the table folders hold.
@@ -149,16 +150,41 @@ def stub_namesakes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _snapshot_identity(spark: SparkSession, tables_dir: str, fmt: str, limit: int | None = None) -> DataFrame:
+def _snapshot_identity(
+    spark: SparkSession, tables_dir: str, fmt: str, limit: int | None = None, root: str | None = None, name: str | None = None
+) -> DataFrame:
     roster_pages, athlete_pages = _pages(spark, tables_dir)
-    root = work_folder(spark, "snapshots")
-    name, folder = plan.extract_to_snapshot(roster_pages, athlete_pages, SITE, root, fmt=fmt, limit=limit)
+    root = root or work_folder(spark, "snapshots")
+    name, _ = plan.extract_to_snapshot(roster_pages, athlete_pages, SITE, root, name, fmt=fmt, limit=limit)
     return plan.performance_by_identity(read_snapshot(spark, root, name))
 
 
-def extract_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the extraction into a dated Parquet snapshot; return its performances by identity."""
-    return _snapshot_identity(spark, tables_dir, "parquet")
+def extract_snapshot(
+    spark: SparkSession, tables_dir: str, root: str | None = None, name: str | None = None, limit: int | None = None
+) -> DataFrame:
+    """Run the extraction into a Parquet snapshot, by default named after today; return its performances by identity."""
+    return _snapshot_identity(spark, tables_dir, "parquet", limit, root, name)
+
+
+def monthly_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    root: str | None = None,
+    name: str | None = None,
+    method: str = "Armbar",
+    limit: int | None = None,
+) -> DataFrame:
+    """Extract the pages, publish the snapshot, and report wins and finishes from the published tables.
+
+    Under ``root`` the run keeps ``snapshots``, the ``published`` tables and, per snapshot and run,
+    both ``reports``: athlete records, which it returns, and the specialists of ``method``.
+    """
+    root = (root or work_folder(spark, "monthly")).rstrip("/")
+    run = monthly.monthly_refresh(*_pages(spark, tables_dir), SITE, f"{root}/snapshots", f"{root}/published", name, method, limit)
+    reports = f"{root}/reports/{run.snapshot}/{new_run_id()}"
+    run.specialists.write.parquet(f"{reports}/method_specialists")
+    run.records.write.parquet(f"{reports}/athlete_records")
+    return spark.read.parquet(f"{reports}/athlete_records")
 
 
 def extract_snapshot_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

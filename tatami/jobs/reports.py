@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tatami.operators import aggregates, joins
+from tatami.operators import aggregates, joins, meetings
 from tatami.operators.resolve import with_inverted_result
-from tatami.plans import reports
+from tatami.plans import ratings, reports
 from tatami.sources.tables import read_table, read_tables
 
 NON_FINISH_SQL = (
@@ -42,9 +42,9 @@ def athlete_records_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.athlete_records(read_tables(spark, tables_dir), fill_zero=True)
 
 
-def method_specialists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Armbar specialists: many wins, more than one by armbar, at least one real finish."""
-    return reports.method_specialists(read_tables(spark, tables_dir), method="Armbar")
+def method_specialists(spark: SparkSession, tables_dir: str, method: str = "Armbar") -> DataFrame:
+    """Specialists of ``method``: many wins, more than one by it, at least one real finish."""
+    return reports.method_specialists(read_tables(spark, tables_dir), method)
 
 
 def method_specialists_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,3 +290,18 @@ SELECT c.competition, c.method, c.matches,
        CAST({_pct('c.matches', 't.total')} AS DOUBLE) AS share_percent
 FROM c JOIN t ON c.competition = t.competition
 """
+
+
+def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results between each pair of profiled athletes who met more than once."""
+    return meetings.head_to_head(read_tables(spark, tables_dir))
+
+
+def athlete_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiled athletes rated by whom they beat."""
+    return ratings.athlete_ratings(read_tables(spark, tables_dir))
+
+
+def medal_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiled athletes of each competition by the finals and third-place matches they won."""
+    return meetings.medal_table(read_tables(spark, tables_dir))

@@ -14,7 +14,7 @@ share of all rows (``Unknown``) is combined map-side rather than sent to one tas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tatami.functions import invert_result
@@ -126,6 +126,19 @@ def project_matches(vbouts: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def match_versions(vbouts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The match table with the first-mentioned version of each match, and all other versions.
+
+    Mentions go by the page's discovery depth, then page URL, then row. The other versions have
+    ``page_url`` and ``row_pos`` of their own first mention.
+    """
+    columns = ["year", "competition", "method", "stage", "weight"]
+    versions = vbouts.groupBy(F.col("match_id").alias("id"), *columns).agg(F.min(_first_mention()).alias("m"))
+    versions = versions.withColumn("first", F.col("m") == F.min("m").over(Window.partitionBy("id")))
+    other = versions.filter(~F.col("first")).select("id", *columns, "m.page_url", "m.row_pos")
+    return versions.filter("first").select("id", *columns), other
+
+
 def conflicting_match_pages(vbouts: DataFrame) -> DataFrame:
     """Each page's version of every match that visited pages print in more than one way.
 

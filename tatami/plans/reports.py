@@ -52,6 +52,32 @@ def athlete_records(tables: Tables, fill_zero: bool = False) -> DataFrame:
     )
 
 
+def records_by_url(tables: Tables) -> DataFrame:
+    """Wins, recorded finishes and matches per profile URL, with percentages.
+
+    Columns ``url, name, wins, subs, total_matches, win_percent, sub_percent``. A URL listed several
+    times is one athlete, named by the first of its names in binary order; stubs have none. Each
+    distinct result of a match counts once. Surrogate ids do not matter, so runs can be compared.
+    """
+    athletes = profiled_athletes(tables.athlete)
+    urls = athletes.select(F.col("id").alias("athlete_id"), "url").distinct()
+    results = tables.performance.join(urls, "athlete_id").select("url", "match_id", "result").distinct()
+    counts = (
+        performance_methods(results.withColumnRenamed("url", "athlete_id"), tables.match)
+        .groupBy(F.col("athlete_id").alias("url"))
+        .agg(
+            F.count_if(is_win("result")).alias("wins"),
+            F.count_if(is_win("result") & is_recorded_finish("method")).alias("subs"),
+            F.count(F.lit(1)).alias("total_matches"),
+        )
+    )
+    names = athletes.groupBy("url").agg(F.min("name").alias("name"))
+    return counts.join(names, "url").select(
+        "url", "name", "wins", "subs", "total_matches",
+        percent("wins", "total_matches").alias("win_percent"), percent("subs", "wins").alias("sub_percent"),
+    )
+
+
 def method_specialists(
     tables: Tables, method: str = "Armbar", min_wins: int = 10, min_method_wins: int = 1
 ) -> DataFrame:

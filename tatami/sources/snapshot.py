@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tatami.operators.evolve import FirstVersionTables, upgrade
 from tatami.schemas import SNAPSHOT_COLUMNS
 from tatami.sources.storage import new_run_id
 from tatami.sources.tables import Tables
@@ -29,6 +30,15 @@ from tatami.sources.tables import Tables
 # Snapshot tables in the order they are written.
 TABLE_NAMES = ("athlete", "match", "performance")
 
+# Tables of the first schema version, and the mark of a snapshot stored that way.
+FIRST_VERSION_COLUMNS = {
+    "athlete": ["id", "name", "nickname"],
+    "athlete_url": ["id", "url", "athlete_id"],
+    "match": ["id", "year", "competition", "method"],
+    "performance": ["match_id", "athlete_id", "result"],
+}
+FIRST_VERSION = "parquet, first schema version"
+
 # CSV options that make text round-trip exactly: quotes doubled, fields may hold newlines,
 # spaces kept, '' written as "" and null written as \N.
 CSV_NULL = "\\N"
@@ -111,6 +121,30 @@ def write_snapshot(
     return name, folder, counts
 
 
+def write_first_version(tables: FirstVersionTables, root: str, name: str | None = None) -> str:
+    """Write a snapshot in the first schema version, with its URL table, under a name; returns the name."""
+    name = name or default_snapshot_name()
+    version = new_run_id()
+    folder = f"{snapshot_folder(root, name)}/{version}"
+    for table, columns in FIRST_VERSION_COLUMNS.items():
+        getattr(tables, table).select(*columns).write.parquet(f"{folder}/{table}")
+    spark = tables.athlete.sparkSession
+    counts = [spark.read.parquet(f"{folder}/{table}").count() for table in TABLE_NAMES]
+    record = spark.createDataFrame(
+        [(version, FIRST_VERSION, *counts)], "version STRING, format STRING, athlete LONG, match LONG, performance LONG"
+    )
+    record.coalesce(1).write.parquet(f"{snapshot_folder(root, name)}/_commits/{version}")
+    return name
+
+
+def read_any_version(spark: SparkSession, root: str, name: str) -> Tables | FirstVersionTables:
+    """Snapshot ``name`` in the schema version it was stored in."""
+    folder, fmt = _committed(spark, root, name)
+    if fmt != FIRST_VERSION:
+        return read_snapshot_folder(spark, folder, fmt)
+    return FirstVersionTables(**{t: spark.read.parquet(f"{folder}/{t}") for t in FIRST_VERSION_COLUMNS})
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> tuple[str, str] | None:
     """``(version_folder, format)`` of the newest committed version of ``name``, or None."""
     try:
@@ -147,12 +181,21 @@ def read_snapshot_folder(spark: SparkSession, folder: str, fmt: str = "parquet")
     return Tables(athlete=out["athlete"], match=out["match"], performance=out["performance"])
 
 
-def read_snapshot(spark: SparkSession, root: str, name: str) -> Tables:
-    """The tables of the newest committed version of snapshot ``name`` under ``root``."""
+def _committed(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
     found = current_version(spark, root, name)
     if found is None:
         raise FileNotFoundError(f"no committed snapshot {name!r} under {root}")
-    folder, fmt = found
+    return found
+
+
+def read_snapshot(spark: SparkSession, root: str, name: str) -> Tables:
+    """The tables of the newest committed version of snapshot ``name`` under ``root``.
+
+    One stored in the first schema version is returned in the current one.
+    """
+    folder, fmt = _committed(spark, root, name)
+    if fmt == FIRST_VERSION:
+        return upgrade(read_any_version(spark, root, name))[0]
     return read_snapshot_folder(spark, folder, fmt)
 
 
