@@ -2,7 +2,7 @@
 
 It builds a whole element tree with the standard library's ``html.parser`` and then
 searches it. The tree follows the lenient rules the crawled site needs: void elements such as ``<br>`` never
-take children, an end tag closes the most recent open element of that name, a stray end tag
+take children, a cell or row ends where the next one begins, an end tag closes the most recent open element of that name, a stray end tag
 is ignored and character references are decoded. A cell's text is all descendant text,
 untrimmed; its ``span_text`` is the text of the first ``<span>`` inside and its ``href`` the
 ``href`` of the first ``<a>`` inside, as written.
@@ -27,7 +27,20 @@ class _TreeBuilder(HTMLParser):
         self.root: list = ["#document", {}, []]
         self.stack: list[list] = [self.root]
 
+    def _end_earlier(self, tag):
+        """A cell ends the one before it in its row, a row the one before it in its table."""
+        if tag not in ("td", "th", "tr"):
+            return
+        for i in range(len(self.stack) - 1, 0, -1):
+            name = self.stack[i][TAG]
+            if name == "tr" if tag == "tr" else name in ("td", "th"):
+                del self.stack[i:]
+                return
+            if name in ("table", "tr"):
+                return
+
     def handle_starttag(self, tag, attrs):
+        self._end_earlier(tag)
         node = [tag, {k: ("" if v is None else v) for k, v in attrs}, []]
         self.stack[-1][CHILDREN].append(node)
         if tag not in VOID_ELEMENTS:
