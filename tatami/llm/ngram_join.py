@@ -10,7 +10,8 @@ Two documents link when their sets of distinct n-grams have a Jaccard similarity
 3. Within a cluster, shingles are hashed into groups and each set becomes the point of its
    group counts. An R-tree over these points bounds the overlap of a set with all sets of a
    node by the sum of the coordinate minima; surviving pairs are compared exactly, unless
-   they are connected already. Clusters too large for one task are cut into blocks, and each
+   they are connected already. Each part has a tree of its own, since only sets that share a
+   part can link. Clusters too large for one task are cut into blocks, and each
    pair of blocks is compared in a task of its own.
 """
 
@@ -114,23 +115,41 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
+def shared_parts(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """For every part that several sets have, the numbers of these sets; the largest come first."""
+    signatures = [part_signatures(s, percent) for s in sets]
+    parts, owners = flat(signatures, np.uint64), np.repeat(np.arange(len(sets)), [len(x) for x in signatures])
+    order = np.argsort(parts, kind="stable")
+    edges = np.flatnonzero(np.diff(parts[order])) + 1
+    lots = [np.unique(x) for x in np.split(owners[order], edges) if len(x) > 1]
+    return sorted(lots, key=len, reverse=True)
+
+
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs of linked sets that connect whatever all links together connect."""
+    """Pairs of linked sets that connect whatever all links together connect.
+
+    Only sets that share a part are compared, each pair once, and only while they are not connected.
+    """
     sizes = np.array([len(s) for s in sets], np.int64)
     points = np.stack([np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS) for s in sets])
-    tree = CountTree(points, sizes)
     label = np.arange(len(sets))
+    compared = np.eye(len(sets), dtype=bool)
     links = []
-    for row in range(len(sets)):
-        own = sets[tree.order[row]]
-        closed = label == label[row]
-        closed[:row] = True
-        for lot in tree.candidates(tree.points[row], len(own), percent, closed):
-            for other in lot:
-                if label[other] != label[row] and similar(own, sets[tree.order[other]], percent):
-                    label[label == label[other]] = label[row]
-                    closed |= label == label[row]
-                    links.append((int(tree.order[row]), int(tree.order[other])))
+    for lot in shared_parts(sets, percent):
+        if (label[lot] == label[lot[0]]).all() or compared[np.ix_(lot, lot)].all():
+            continue
+        tree = CountTree(points[lot], sizes[lot])
+        members = lot[tree.order]
+        for row, own in enumerate(members):
+            closed = (label[members] == label[own]) | compared[own, members]
+            closed[:row] = True
+            for found in tree.candidates(tree.points[row], sizes[own], percent, closed):
+                for other in members[found]:
+                    if label[other] != label[own] and similar(sets[own], sets[other], percent):
+                        label[label == label[other]] = label[own]
+                        closed |= label[members] == label[own]
+                        links.append((int(own), int(other)))
+        compared[np.ix_(lot, lot)] = True
     return links
 
 
@@ -185,7 +204,8 @@ def near_duplicates(
     )
 
     # Clusters: sets that share a part, each tied to the smallest name that has the part.
-    parts = sets.where("name IS NOT NULL").select("name", F.explode("signatures").alias("part"))
+    # They are dealt by part once, for the smallest name as well as for the ties.
+    parts = sets.where("name IS NOT NULL").select("name", F.explode("signatures").alias("part")).repartition("part")
     shared = parts.groupBy("part").agg(F.min("name").alias("hub"), F.max("name").alias("last")).where("hub < last")
     ties = parts.join(shared.select("part", "hub"), "part").where("name > hub")
     clusters = saved(connected(ties.select(F.col("name").alias("a"), F.col("hub").alias("b"))), "clusters")
