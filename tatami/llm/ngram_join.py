@@ -5,14 +5,15 @@ Two documents link when their sets of distinct n-grams have a Jaccard similarity
 
 1. Rows with equal sets are one node, named by a hash of the set.
 2. Sets that link differ in few shingles. Shingles are dealt into more parts than that by
-   their hash, so linked sets agree on one whole part at least. Sets that share a part form
-   clusters; sets of different clusters cannot link.
-3. Within a cluster, shingles are hashed into groups and each set becomes the point of its
-   group counts. An R-tree over these points bounds the overlap of a set with all sets of a
-   node by the sum of the coordinate minima; surviving pairs are compared exactly, unless
-   they are connected already. Each part has a tree of its own, since only sets that share a
-   part can link. Clusters too large for one task are cut into blocks, and each
-   pair of blocks is compared in a task of its own.
+   their hash, so linked sets agree on one whole part at least, and only sets that share a part
+   are looked at.
+3. Shingles are also hashed into groups, and each set becomes the point of its group counts. An
+   R-tree over the points of a part's sets bounds the overlap of a set with all sets of a node by
+   the sum of the coordinate minima. Sets that this does not keep apart form clusters; sets of
+   different clusters cannot link.
+4. Within a cluster, pairs that share a part and survive the bound are compared exactly, unless they
+   are connected already. Clusters too large for one task are cut into blocks, and each pair of
+   blocks is compared in a task of its own.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ GROUPS = 64
 LEAF_SIZE = 16
 MANY_PARTS = 32
 BLOCK_ROWS = 4096
+PART_ROWS = 100_000
+MOST_COUNTED = 65535
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -115,6 +118,56 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
+def group_counts(hashes: np.ndarray) -> np.ndarray:
+    """How many hashes of a set fall into each group, as its point in the R-tree."""
+    return np.bincount((hashes & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
+
+
+def plausible_pairs(lots: np.ndarray, points: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of rows that connect, within each lot, all rows whose points do not rule out a link.
+
+    ``lots`` has the number of each row's lot, in ascending order. Small lots are leaves, all of them
+    measured together; larger ones get a tree. Where nothing is ruled out, one row stands for its lot.
+    """
+    starts = np.flatnonzero(np.concatenate(([True], lots[1:] != lots[:-1]))) if len(lots) else np.empty(0, np.int64)
+    widths = np.diff(np.concatenate((starts, [len(lots)])))
+    found = []
+    for width in range(2, LEAF_SIZE + 1):
+        first, second = np.triu_indices(width, 1)
+        for some in np.array_split(starts[widths == width], 1 + (widths == width).sum() * len(first) // 100_000):
+            a, b = some[:, None] + first, some[:, None] + second
+            overlap = np.minimum(points[a], points[b]).sum(axis=2, dtype=np.int64)
+            enough = (100 + percent) * overlap >= percent * (sizes[a] + sizes[b])
+            enough &= ~(enough.all(axis=1)[:, None] & (first > 0))
+            found.append(np.stack([a[enough], b[enough]], axis=1))
+    for start, width in zip(starts[widths > LEAF_SIZE].tolist(), widths[widths > LEAF_SIZE].tolist(), strict=True):
+        tree = CountTree(points[start : start + width], sizes[start : start + width])
+        label = np.arange(width)
+        pairs = []
+        for row in range(width):
+            closed = label == label[row]
+            closed[:row] = True
+            for lot in tree.candidates(tree.points[row], int(tree.sizes[row]), percent, closed):
+                for other in lot[label[lot] != label[row]]:
+                    if label[other] != label[row]:
+                        label[label == label[other]] = label[row]
+                        pairs.append((tree.order[row], tree.order[other]))
+                closed |= label == label[row]
+        found.append(start + np.array(pairs, np.int64).reshape(-1, 2))
+    return np.concatenate(found)
+
+
+def _plausible_ties(percent: int):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("part", kind="stable")
+        points = np.frombuffer(b"".join(rows["counts"]), np.uint16).reshape(-1, GROUPS)
+        pairs = plausible_pairs(rows["part"].to_numpy(), points, rows["size"].to_numpy(), percent)
+        names = rows["name"].to_numpy()[pairs]
+        return pd.DataFrame({"a": names.max(axis=1), "b": names.min(axis=1)}).drop_duplicates()
+
+    return run
+
+
 def shared_parts(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     """For every part that several sets have, the numbers of these sets; the largest come first."""
     signatures = [part_signatures(s, percent) for s in sets]
@@ -131,7 +184,7 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     Only sets that share a part are compared, each pair once, and only while they are not connected.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
-    points = np.stack([np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS) for s in sets])
+    points = np.stack([group_counts(s) for s in sets])
     label = np.arange(len(sets))
     compared = np.eye(len(sets), dtype=bool)
     links = []
@@ -178,18 +231,19 @@ def near_duplicates(
     """
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sizes, names, signatures = [], [], []
+        sizes, names, signatures, counts = [], [], [], []
         for text in batch.column(2).to_pylist():
             hashes = shingle_set(text, words)
             sizes.append(len(hashes))
             names.append(set_name(hashes) if len(hashes) else None)
             signatures.append(part_signatures(hashes, percent))
+            counts.append(np.minimum(group_counts(hashes), MOST_COUNTED).astype(np.uint16).tobytes())
         offsets = np.cumsum([0, *map(len, signatures)], dtype=np.int32)
         values = flat(signatures, np.uint64).view(np.int64)
         return pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-             pa.ListArray.from_arrays(offsets, values)],
-            names=["id", "key", "n_shingles", "name", "signatures"],
+             pa.ListArray.from_arrays(offsets, values), pa.array(counts, pa.binary())],
+            names=["id", "key", "n_shingles", "name", "signatures", "counts"],
         )
 
     def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -200,15 +254,30 @@ def near_duplicates(
     id_type = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), text_key().alias("key"), whole_text().cast("binary").alias("text"))
     sets = saved(
-        map_batches(texts, describe, f"id {id_type}, key binary, n_shingles long, name long, signatures array<long>"), "sets"
+        map_batches(texts, describe, f"id {id_type}, key binary, n_shingles long, name long, signatures array<long>, counts binary"), "sets"
     )
 
-    # Clusters: sets that share a part, each tied to the smallest name that has the part.
-    # They are dealt by part once, for the smallest name as well as for the ties.
+    # Parts that several sets have. They are dealt by part once, for the counts as well as for the rows.
     parts = sets.where("name IS NOT NULL").select("name", F.explode("signatures").alias("part")).repartition("part")
-    shared = parts.groupBy("part").agg(F.min("name").alias("hub"), F.max("name").alias("last")).where("hub < last")
-    ties = parts.join(shared.select("part", "hub"), "part").where("name > hub")
-    clusters = saved(connected(ties.select(F.col("name").alias("a"), F.col("hub").alias("b"))), "clusters")
+    shared = parts.groupBy("part").agg(F.min("name").alias("hub"), F.max("name").alias("last"), F.count("*").alias("n")).where("hub < last")
+    ties = saved(parts.join(shared.select("part", "hub", "n"), "part").distinct(), "shared-parts")
+
+    # Clusters: sets of one part are tied unless their points rule out a link. Where very many sets
+    # have a part, or a set is too long for short counts, each is tied to the smallest name at once.
+    points = sets.where("name IS NOT NULL").groupBy("name").agg(F.first("n_shingles").alias("size"), F.first("counts").alias("counts"))
+    long = sets.where(f"n_shingles > {MOST_COUNTED}").select("name").distinct()
+    open_parts = ties.join(long, "name", "left_semi").select("part").distinct()
+    usual = ties.where(F.col("n") <= block_rows).join(open_parts, "part", "left_anti")
+    direct = ties.where(F.col("n") > block_rows).unionByName(ties.where(F.col("n") <= block_rows).join(open_parts, "part", "left_semi"))
+    lots = max(1, ties.count() // PART_ROWS)
+    plausible = (
+        usual.select("name", "part")
+        .join(points, "name")
+        .groupBy(F.pmod(F.xxhash64("part"), F.lit(lots)))
+        .applyInPandas(_plausible_ties(percent), "a long, b long")
+    )
+    stars = direct.where("name > hub").select(F.col("name").alias("a"), F.col("hub").alias("b"))
+    clusters = saved(connected(plausible.unionByName(stars)), "clusters")
 
     # Large clusters are cut into blocks, small ones are bundled.
     rows = clusters.groupBy("root").count()
@@ -236,7 +305,7 @@ def near_duplicates(
     )
     least = labelled.groupBy("root").agg(F.min("least").alias("component_id"))
     components = labelled.join(least, "root").select("name", "component_id")
-    return sets.drop("signatures", "key").join(components, "name", "left").select(
+    return sets.drop("signatures", "counts", "key").join(components, "name", "left").select(
         F.col("id").alias(id_column), "n_shingles", F.when(F.col("name").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id")
     )
 

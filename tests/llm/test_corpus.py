@@ -20,7 +20,7 @@ from tatami.llm.decontaminate import contaminated, without_contaminated
 from tatami.llm.licenses import TEMPLATES, scan_licenses
 from tatami.llm.lines import drop_boilerplate
 from tatami.llm.nearest import nearest
-from tatami.llm.ngram_join import near_duplicates, one_of_each, part_signatures
+from tatami.llm.ngram_join import group_counts, near_duplicates, one_of_each, part_signatures, plausible_pairs, similar
 from tatami.llm.repeats import remove_repeats, repeated_starts
 from tatami.llm.scoring import ORDER, score_texts
 
@@ -299,3 +299,20 @@ def test_empty_tables(spark):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
     for result in (remove_repeats(none), near_duplicates(none), bpe.encode(none, ranks), score_texts(none, F.lit(True)), scan_licenses(none)):
         assert result.count() == 0
+
+
+def test_points_tie_whatever_may_link():
+    """Rows of a lot that the counts do not keep apart end up connected, in small lots and in large ones."""
+    pick = np.random.default_rng(4)
+    for width in (2, 5, 16, 40):
+        base = pick.integers(0, 2**63, (4, 60)).astype(np.uint64)
+        sets = [np.unique(np.concatenate((base[pick.integers(4)][: pick.integers(45, 60)], pick.integers(0, 2**63, 5).astype(np.uint64)))) for _ in range(3 * width)]
+        points, sizes, lots = np.stack([group_counts(s) for s in sets]).astype(np.uint16), np.array([len(s) for s in sets]), np.repeat([3, 7, 9], width)
+        root = list(range(len(sets)))
+        for a, b in plausible_pairs(lots, points, sizes, 80).tolist():
+            assert lots[a] == lots[b]
+            root = [root[a] if r == root[b] else r for r in root]
+        for a in range(len(sets)):
+            for b in range(a):
+                assert lots[a] != lots[b] or not similar(sets[a], sets[b], 80) or root[a] == root[b]
+    assert plausible_pairs(lots[:0], points[:0], sizes[:0], 80).shape == (0, 2)
