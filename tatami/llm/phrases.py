@@ -9,12 +9,13 @@ they are not shuffled one by one:
    is taken from all counters, and those that reach zero go. The capacity exceeds the partition's
    occurrences divided by the least wanted count, so whatever occurs that often keeps a counter.
 3. The surviving fingerprints become a filter of fixed size. A second pass over the texts counts
-   only phrases that pass it, now with their words, so the counts are exact.
+   only phrases that pass it, now with their words. Their hashes are 64 bits long.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 from collections.abc import Iterable, Iterator
 
@@ -31,7 +32,7 @@ from tatami.session import ensure_package_on_executors
 LONGEST = 5
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 LOT_BYTES = 4_000_000
-SUMMARY_PHRASES = 12_000_000
+SUMMARY_PHRASES = 6_000_000
 PART_PHRASES = 1 << 25
 FILTER_BITS = 27
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -80,8 +81,8 @@ class Phrases:
         self.owner = np.searchsorted(begins, self.starts, "right") - 1
         self.langs = langs
         self.piece = np.cumsum(kinds == 2, dtype=np.int32)[self.starts]
-        salts = {lang: int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()) for lang in set(langs)}
-        self.words = RangeHash(_LOWER[data]).of(self.starts, self.ends) + np.array([salts[x] for x in langs], np.uint64)[self.owner]
+        self.salts = {lang: int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()) for lang in set(langs)}
+        self.words = RangeHash(_LOWER[data]).of(self.starts, self.ends) + np.array([self.salts[x] for x in langs], np.uint64)[self.owner]
 
     def hashes(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Number of words, a hash per start, and whether the phrase lies within one piece."""
@@ -94,6 +95,13 @@ class Phrases:
                 found = mixed(found[:reach] * _STEP + self.words[size - 1 :])
             yield size, found, self.piece[:reach] == self.piece[size - 1 :]
 
+    def totals(self) -> tuple[np.ndarray, np.ndarray, list[str], list[str]]:
+        """For each language a hash, its number of words, its name and the empty phrase."""
+        each = np.bincount(self.owner, minlength=len(self.langs))
+        langs = list(self.salts)
+        n = np.array([each[[x == lang for x in self.langs]].sum() for lang in langs], np.int64)
+        return np.array(list(self.salts.values()), np.uint64), n, langs, [""] * len(langs)
+
     def text(self, start: int, size: int) -> str:
         return b" ".join(self.bytes[self.starts[start] : self.ends[start + size - 1]].lower().split()).decode()
 
@@ -149,8 +157,11 @@ def merged(summaries: Iterable[tuple[np.ndarray, np.ndarray]], capacity: int) ->
     return values, counts, lost
 
 
-def _survivors(docs: DataFrame, least: int, slack: int) -> tuple[np.ndarray, int]:
-    """A bitmap over the top bits of phrase hashes, and their number: set for every phrase that occurs ``least`` times."""
+def _survivors(docs: DataFrame, least: int, slack: int) -> tuple[np.ndarray, int, int]:
+    """A bitmap over the top bits of phrase hashes, set for every phrase that occurs ``least`` times.
+
+    With it come the number of these bits, and of those that name a hash partition.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     phrases = LONGEST * size // 5 + 1
     # About 8 fingerprints for each phrase; every partition has the same share of them.
@@ -193,7 +204,7 @@ def _survivors(docs: DataFrame, least: int, slack: int) -> tuple[np.ndarray, int
     found = np.zeros((1 << part_bits, 1 << (filter_bits - part_bits - 3)), np.uint8)
     for row in dealt.groupBy("part").applyInPandas(surviving, "part int, marks binary").toLocalIterator():
         found[row["part"]] = np.frombuffer(row["marks"], np.uint8)
-    return found.ravel(), filter_bits
+    return found.ravel(), filter_bits, part_bits
 
 
 def count_phrases(docs: DataFrame, least: int = 100, slack: int = 10) -> DataFrame:
@@ -205,15 +216,14 @@ def count_phrases(docs: DataFrame, least: int = 100, slack: int = 10) -> DataFra
     """
     spark = docs.sparkSession
     ensure_package_on_executors(spark)
-    marks, filter_bits = _survivors(docs, least, slack)
+    marks, filter_bits, part_bits = _survivors(docs, least, slack)
     shared = spark.sparkContext.broadcast(marks.tobytes())  # 2 ** FILTER_BITS bits, however many phrases there are
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.frombuffer(shared.value, np.uint8)
         for lot in text_lots(batches):
             phrases = Phrases(*lot)
-            langs, words = np.unique(np.array(phrases.langs, object)[phrases.owner], return_counts=True) if len(phrases.words) else ([], [])
-            found = [(lang, "", int(n)) for lang, n in zip(langs, words, strict=True)]
+            found = [phrases.totals()]
             parts = None
             for size, hashes, inside in phrases.hashes():
                 at = hashes >> np.uint64(64 - filter_bits)
@@ -223,14 +233,33 @@ def count_phrases(docs: DataFrame, least: int = 100, slack: int = 10) -> DataFra
                     passed &= parts[:-1] & parts[1:]
                 parts = passed
                 rows = np.flatnonzero(passed)
-                _, first, n = np.unique(hashes[rows], return_index=True, return_counts=True)
-                found += [(phrases.langs[phrases.owner[i]], phrases.text(i, size), k) for i, k in zip(rows[first].tolist(), n.tolist(), strict=True)]
-            columns = zip(*found, strict=True) if found else ([], [], [])
-            kinds = (pa.string(), pa.string(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["lang", "phrase", "n"])
-
-    found = docs.mapInArrow(counts, "lang string, phrase string, n long")
-    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
+                names, first, n = np.unique(hashes[rows], return_index=True, return_counts=True)
+                first = rows[first].tolist()
+                found.append((names, n, [phrases.langs[phrases.owner[i]] for i in first], [phrases.text(i, size) for i in first]))
+            names, n, langs, texts = zip(*found, strict=True)
+            names = np.concatenate(names)
+            order = np.argsort(names)
+            part = names[order] >> np.uint64(64 - part_bits)
+            edges = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1], [True])))
+            columns = [
+                names.view(np.int64), np.concatenate(n),
+                pa.array(itertools.chain(*langs), pa.string()), pa.array(itertools.chain(*texts), pa.string()),
+            ]
+            lists = [pa.ListArray.from_arrays(edges.astype(np.int32), pa.array(c).take(pa.array(order))) for c in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(part[edges[:-1]].astype(np.int32)), *lists], ["part", "name", "n", "lang", "phrase"])
+
+    def added(rows: pa.Table) -> pa.Table:
+        names, n, langs, texts = (pa.chunked_array([x.flatten() for x in rows[c].chunks]) for c in ("name", "n", "lang", "phrase"))
+        _, first, each = np.unique(names.to_numpy(), return_index=True, return_inverse=True)
+        sums = np.zeros(len(first), np.int64)
+        np.add.at(sums, each, n.to_numpy())
+        chosen = pa.array(first)
+        return pa.table({"lang": langs.take(chosen), "phrase": texts.take(chosen), "n": sums})
+
+    # One row per lot and hash partition carries all its counts.
+    dealt = docs.mapInArrow(counts, "part int, name array<long>, n array<long>, lang array<string>, phrase array<string>")
+    found = dealt.groupBy("part").applyInArrow(added, "lang string, phrase string, n long")
+    return found.where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
 def _joined(phrases: DataFrame, counts: DataFrame, phrase: str, name: str) -> DataFrame:
