@@ -15,7 +15,6 @@ they are not shuffled one by one:
 from __future__ import annotations
 
 import hashlib
-import itertools
 import math
 from collections.abc import Iterable, Iterator
 
@@ -33,6 +32,7 @@ LONGEST = 5
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 LOT_BYTES = 4_000_000
 SUMMARY_PHRASES = 6_000_000
+COUNTED_PHRASES = 1_000_000
 PART_PHRASES = 1 << 25
 FILTER_BITS = 27
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -207,6 +207,19 @@ def _survivors(docs: DataFrame, least: int, slack: int) -> tuple[np.ndarray, int
     return found.ravel(), filter_bits, part_bits
 
 
+# Hashes of phrases, their counts, languages and words.
+Counts = tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]
+
+
+def summed(counts: list[Counts]) -> Counts:
+    """All counts as one, by ascending hash, each phrase once."""
+    names, n = (np.concatenate([c[k] for c in counts]) for k in (0, 1))
+    names, first, each = np.unique(names, return_index=True, return_inverse=True)
+    sums = np.zeros(len(names), np.int64)
+    np.add.at(sums, each, n)
+    return names, sums, *(pa.concat_arrays([c[k] for c in counts]).take(pa.array(first)) for k in (2, 3))
+
+
 def count_phrases(docs: DataFrame, least: int = 100, slack: int = 10) -> DataFrame:
     """``lang, phrase, n`` of every phrase of 1 to LONGEST words with at least ``least`` occurrences.
 
@@ -219,44 +232,46 @@ def count_phrases(docs: DataFrame, least: int = 100, slack: int = 10) -> DataFra
     marks, filter_bits, part_bits = _survivors(docs, least, slack)
     shared = spark.sparkContext.broadcast(marks.tobytes())  # 2 ** FILTER_BITS bits, however many phrases there are
 
+    def lot_counts(phrases: Phrases, known: np.ndarray) -> Iterator[Counts]:
+        names, n, langs, texts = phrases.totals()
+        yield names, n, pa.array(langs, pa.string()), pa.array(texts, pa.string())
+        parts = None
+        for size, hashes, inside in phrases.hashes():
+            at = hashes >> np.uint64(64 - filter_bits)
+            passed = inside & ((known[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8) & 128) != 0)
+            if parts is not None:
+                # Both shorter phrases within a frequent one are as frequent.
+                passed &= parts[:-1] & parts[1:]
+            parts = passed
+            rows = np.flatnonzero(passed)
+            names, first, n = np.unique(hashes[rows], return_index=True, return_counts=True)
+            first = rows[first].tolist()
+            langs = pa.array([phrases.langs[phrases.owner[i]] for i in first], pa.string())
+            yield names, n, langs, pa.array([phrases.text(i, size) for i in first], pa.string())
+
+    def dealt_rows(found: Counts) -> pa.RecordBatch:
+        part = found[0] >> np.uint64(64 - part_bits)
+        edges = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1], [True])))
+        columns = [pa.array(found[0].view(np.int64)), pa.array(found[1]), *found[2:]]
+        lists = [pa.ListArray.from_arrays(edges.astype(np.int32), c) for c in columns]
+        return pa.RecordBatch.from_arrays([pa.array(part[edges[:-1]].astype(np.int32)), *lists], ["part", "name", "n", "lang", "phrase"])
+
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.frombuffer(shared.value, np.uint8)
+        found: list[Counts] = []
         for lot in text_lots(batches):
-            phrases = Phrases(*lot)
-            found = [phrases.totals()]
-            parts = None
-            for size, hashes, inside in phrases.hashes():
-                at = hashes >> np.uint64(64 - filter_bits)
-                passed = inside & ((known[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8) & 128) != 0)
-                if parts is not None:
-                    # Both shorter phrases within a frequent one are as frequent.
-                    passed &= parts[:-1] & parts[1:]
-                parts = passed
-                rows = np.flatnonzero(passed)
-                names, first, n = np.unique(hashes[rows], return_index=True, return_counts=True)
-                first = rows[first].tolist()
-                found.append((names, n, [phrases.langs[phrases.owner[i]] for i in first], [phrases.text(i, size) for i in first]))
-            names, n, langs, texts = zip(*found, strict=True)
-            names = np.concatenate(names)
-            order = np.argsort(names)
-            part = names[order] >> np.uint64(64 - part_bits)
-            edges = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1], [True])))
-            columns = [
-                names.view(np.int64), np.concatenate(n),
-                pa.array(itertools.chain(*langs), pa.string()), pa.array(itertools.chain(*texts), pa.string()),
-            ]
-            lists = [pa.ListArray.from_arrays(edges.astype(np.int32), pa.array(c).take(pa.array(order))) for c in columns]
-            yield pa.RecordBatch.from_arrays([pa.array(part[edges[:-1]].astype(np.int32)), *lists], ["part", "name", "n", "lang", "phrase"])
+            found = [summed([*found, *lot_counts(Phrases(*lot), known)])]
+            if len(found[0][0]) > COUNTED_PHRASES:
+                yield dealt_rows(found.pop())
+        if found:
+            yield dealt_rows(found[0])
 
     def added(rows: pa.Table) -> pa.Table:
-        names, n, langs, texts = (pa.chunked_array([x.flatten() for x in rows[c].chunks]) for c in ("name", "n", "lang", "phrase"))
-        _, first, each = np.unique(names.to_numpy(), return_index=True, return_inverse=True)
-        sums = np.zeros(len(first), np.int64)
-        np.add.at(sums, each, n.to_numpy())
-        chosen = pa.array(first)
-        return pa.table({"lang": langs.take(chosen), "phrase": texts.take(chosen), "n": sums})
-
-    # One row per lot and hash partition carries all its counts.
+        names, n, langs, texts = (pa.concat_arrays([x.flatten() for x in rows[c].chunks]) for c in ("name", "n", "lang", "phrase"))
+        _, n, langs, texts = summed([(names.to_numpy().view(np.uint64), n.to_numpy(), langs, texts)])
+        return pa.table({"lang": langs, "phrase": texts, "n": n})
+
+    # One row per task and hash partition carries all its counts.
     dealt = docs.mapInArrow(counts, "part int, name array<long>, n array<long>, lang array<string>, phrase array<string>")
     found = dealt.groupBy("part").applyInArrow(added, "lang string, phrase string, n long")
     return found.where((F.col("n") >= least) | (F.col("phrase") == ""))
