@@ -287,8 +287,48 @@ def test_license_notices_within_sentences(spark):
     assert found == {i: [notice] for i, notice in enumerate(notices)} | {5: notices}
 
 
+def test_related_licenses_are_told_apart(spark):
+    """Notices as programs carry them, worded or broken into lines otherwise than the templates."""
+    gnu = (
+        "Frob is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {}Public\n"
+        " * License as published by the Free Software Foundation; either\n * version {} of the License, or (at your option) any later version."
+    )
+    bsd = dict(reversed(TEMPLATES))["BSD-2-Clause"].replace("met: ", "met:\n1. ").replace("disclaimer. ", "disclaimer.\n2. ")
+    disclaimer = "\n\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS \"AS IS\"."
+    no_name = "\n3. Neither the name of Frob Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    grant = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    file = "(the \"License\"); you may not use this file except in compliance with the License."
+    cases = [
+        ("GPL-2.0-or-later", gnu.format("General ", "2")),
+        ("GPL-3.0-or-later", gnu.format("General ", "3")),
+        ("LGPL-2.1-or-later", gnu.format("Lesser General ", "2.1")),
+        ("LGPL-3.0-or-later", gnu.format("Lesser General ", "3")),
+        ("AGPL-3.0-or-later", gnu.format("Affero General ", "3")),
+        ("GPL-2.0-only", "Frob is licensed under the terms of the GNU General Public License v2."),
+        ("GPL-2.0-or-later", "Released under the GNU General Public License, version 2 or (at your option) any later version."),
+        ("BSD-2-Clause", bsd + disclaimer),
+        ("BSD-3-Clause", bsd + no_name + disclaimer),
+        ("Apache-1.1", f"Licensed under the Apache License, Version 1.1 {file}"),
+        ("Apache-2.0", f"Licensed under the Apache License, Version 2.0 {file}"),
+        ("Apache-2.0", "Frob is licensed under the Apache License 2.0 since May."),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not distributed"),
+        ("0BSD", f"{grant}.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\"."),
+        ("ISC", f"{grant}, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+        ("MPL-2.0", "// SPDX-License-Identifier: MPL-2.0"),
+        ("GPL-2.0-only", "/* SPDX-License-Identifier: GPL-2.0-only */"),
+    ]
+    found = {}
+    for r in scan_licenses(frame(spark, [text for _, text in cases])).collect():
+        found.setdefault(r["doc_id"], []).append(r["license"])
+    assert found == {i: [name] for i, (name, _) in enumerate(cases)}
+
+
+def test_words_about_licenses_are_no_notices(spark):
+    texts = ["You need a license to drive. " * 3000, "He asked for permission to use the MIT library.", "The GNU General Public License is long.", "reserved", "cc"]
+    assert scan_licenses(frame(spark, texts)).count() == 0
+
+
 def test_license_notices_in_capitals(spark):
-    """They share few bytes with any template, so the right one need not rank high."""
     short = [(name, text) for name, text in TEMPLATES if len(text) < 100]
     found = {r["doc_id"]: r["license"] for r in scan_licenses(frame(spark, [text.upper() for _, text in short])).collect()}
     assert found == {i: name for i, (name, _) in enumerate(short)}
