@@ -123,7 +123,7 @@ def _gnu_notices(name: str, title: str, version: str) -> list[tuple[str, str]]:
 
 
 def _templates() -> tuple[tuple[str, str], ...]:
-    found = [*NOTICES, *((name, f"Licensed under the {title}.") for name, title in NAMES)]
+    found = [*NOTICES, *((name, f"Licensed under {'' if title.startswith('CC') else 'the '}{title}.") for name, title in NAMES)]
     found += [notice for licence in GNU for notice in _gnu_notices(*licence)]
     listed = sorted({name for name, _ in found if not name.startswith("LicenseRef-")})
     return (*found, *((name, f"SPDX-License-Identifier: {name}") for name in listed))
