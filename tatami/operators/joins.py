@@ -19,6 +19,7 @@ def profiled_athletes(athlete: DataFrame) -> DataFrame:
 def hot_keys(facts: DataFrame, key: str, share: float = 0.001) -> DataFrame:
     """Values of ``key`` held by more than ``share`` of the rows of ``facts`` (nulls excluded).
 
+    ``_parts`` is the number of parts, each of at most that share of all rows, that hold the key's rows.
     At most ``1 / share`` values can qualify, so the result has a fixed size bound and may
     be broadcast. Counted with one aggregate that Spark combines map-side; the row count that
     sets the threshold is taken when this is called (one job).
@@ -30,7 +31,7 @@ def hot_keys(facts: DataFrame, key: str, share: float = 0.001) -> DataFrame:
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .filter(F.col("_rows") > F.lit(threshold))
-        .select(key, F.lit(True).alias("_hot"))
+        .select(key, F.ceil(F.col("_rows") / F.lit(threshold)).alias("_parts"))
     )
 
 
@@ -40,27 +41,26 @@ def hot_key_join(
     key: str,
     how: str = "inner",
     share: float = 0.001,
-    salts: int = 32,
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large table to one with few rows per key, splitting keys that are hot in it.
 
     Keys holding more than ``share`` of ``facts`` (see :func:`hot_keys`; or the given ``hot``
     keys, counted on a cheaper source of the same key) are salted: their fact rows get a salt
-    from a hash of the whole row and their dimension rows are repeated once per salt, so one
-    key's rows are joined by ``salts`` tasks instead of one. Other keys keep salt 0. ``how``
-    is ``'inner'`` or ``'left'`` (facts on the left).
+    from a hash of the whole row and their dimension rows are repeated once per salt. A key
+    has as many salts as its number of rows needs, so no part holds much more than ``share`` of
+    all rows, and all hot keys together have at most ``2 / share`` salts. Other keys keep salt 0.
+    ``how`` is ``'inner'`` or ``'left'`` (facts on the left).
     """
     hot = F.broadcast(hot if hot is not None else hot_keys(facts, key, share))
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    parts = F.coalesce(F.col("_parts"), F.lit(1).cast("long"))
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     salted_facts = facts.join(hot, key, "left").withColumn(
-        "_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0).cast("long"))
-    ).drop("_hot")
-    every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
+        "_salt", F.pmod(row_hash, parts)
+    ).drop("_parts")
     salted_dimension = dimension.join(hot, key, "left").withColumn(
-        "_salt", F.explode(F.when(is_hot, every_salt).otherwise(F.array(F.lit(0).cast("long"))))
-    ).drop("_hot")
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+    ).drop("_parts")
     return salted_facts.join(salted_dimension, [key, "_salt"], how).drop("_salt")
 
 

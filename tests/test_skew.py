@@ -67,6 +67,15 @@ def test_row_level_join_on_the_hot_athlete_is_salted(spark, skewed_conf):
     assert "_salt" in plan
 
 
+def test_hot_keys_are_split_by_their_size(spark):
+    """Made-up facts: one key holds half of all rows, one holds 2 %, the others few."""
+    facts = spark.range(100_000).select(
+        F.when(F.col("id") % 2 == 0, 1).when(F.col("id") % 50 == 1, 2).otherwise(F.col("id") + 3).cast("long").alias("k")
+    )
+    parts = {r["k"]: r["_parts"] for r in joins.hot_keys(facts, "k", share=0.01).collect()}
+    assert parts == {1: 50, 2: 2}
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_hot_key_join_equals_a_plain_join(spark, how):
     # Made-up facts: key 7 holds half of the rows, key 8 a quarter (hot, but without a
@@ -83,7 +92,7 @@ def test_hot_key_join_equals_a_plain_join(spark, how):
         [(k, f"d{k}") for k in range(50) if k not in (8, 9)] + [(7, "second row for 7")], "k LONG, d STRING"
     )
     assert sorted(r["k"] for r in joins.hot_keys(facts, "k", share=0.1).collect()) == [7, 8]
-    got = joins.hot_key_join(facts, dim, "k", how=how, share=0.1, salts=8)
+    got = joins.hot_key_join(facts, dim, "k", how=how, share=0.1)
     want = facts.join(dim, "k", how)
 
     def rows(df):
