@@ -3,7 +3,9 @@
 The crawl starts from the roster's profile URLs (depth 0). Each round follows the opponent
 links printed on the pages found in the previous round; a URL gets the depth of the round
 that first reaches it, so cycles end. Each round is one join of the new frontier with the
-link graph and one anti-join with everything already reached.
+link graph; the URLs found are then looked up among all those already reached. The lookup
+goes from the few to the many: while the URLs found are small enough to broadcast, the
+reached ones are read in place and never shuffled.
 
 The link graph is partitioned once and kept (persisted, so Spark knows its partitioning),
 so a round moves only the (much smaller) frontier, never the graph. It is partitioned by
@@ -19,6 +21,7 @@ a later run resumes after the last committed round instead of starting again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
@@ -119,6 +122,16 @@ def _frontier_pages(frontier: DataFrame, salts: int) -> DataFrame:
     return frontier.select(F.col("url").alias("page_url"), F.explode(every_salt).alias("salt"))
 
 
+def not_reached(found: DataFrame, reached: DataFrame) -> DataFrame:
+    """URLs of ``found`` that ``reached`` does not hold; both have a column ``url``.
+
+    Spark knows the size of ``found`` when it is persisted and counted, and then broadcasts it
+    if it is small; only the URLs that both sides hold are shuffled.
+    """
+    known = reached.select("url").join(found, "url", "left_semi")
+    return found.join(known, "url", "left_anti")
+
+
 def discover(
     seeds: DataFrame,
     edges: DataFrame,
@@ -152,15 +165,17 @@ def discover(
             depth = done
             if rounds_this_run is not None and ran >= rounds_this_run:
                 return Discovery(_union(rounds), done, False)
-            fresh = (
+            found = (
                 _frontier_pages(rounds[-1], salts)
                 .join(graph, ["page_url", "salt"])
                 .select(F.col("opponent_url").alias("url"))
                 .distinct()
-                .join(_union(rounds).select("url"), "url", "left_anti")
-                .select("url", F.lit(depth).alias("depth"))
+                .persist(StorageLevel.MEMORY_AND_DISK)
             )
+            found.count()
+            fresh = not_reached(found, _union(rounds)).select("url", F.lit(depth).alias("depth"))
             fresh = log.commit(depth, fresh) if log is not None else checkpointed(fresh)
+            found.unpersist()
             done += 1
             if fresh.isEmpty():
                 return Discovery(_union(rounds), done - 1, True)
@@ -181,7 +196,7 @@ def with_saved_flag(reached: DataFrame, athlete_pages: DataFrame) -> DataFrame:
     )
 
 
-def discover_limited(roster: DataFrame, bouts: DataFrame, limit: int) -> Discovery:
+def discover_limited(roster: DataFrame, read_bouts: Callable[[DataFrame], DataFrame], limit: int) -> Discovery:
     """Discovery for trial runs: only athletes among the first ``limit`` registered are visited.
 
     Athletes are registered in id order: roster rows first (page, then row), then, round by
@@ -189,7 +204,8 @@ def discover_limited(roster: DataFrame, bouts: DataFrame, limit: int) -> Discove
     first mention; name-only opponents take positions too. A page is visited only when its
     athlete's id is at most ``limit``. ``reached`` holds the visited URLs with their round.
     Every registered athlete is still found by the later resolution steps; only visits are
-    limited.
+    limited. ``read_bouts`` gives the bout rows of the pages whose ``url`` it is passed; it is
+    called once for the pages of each round, so no other page need be parsed.
     """
     roster_ids = dense_ids(roster.select("page_url", "row_pos", "url"), ["page_url", "row_pos"])
     registered = roster_ids.count()
@@ -202,8 +218,7 @@ def discover_limited(roster: DataFrame, bouts: DataFrame, limit: int) -> Discove
     depth = 0
     while registered < limit:
         depth += 1
-        pages = rounds[-1].select(F.col("url").alias("page_url"))
-        mentions = bouts.join(pages, "page_url").select(
+        mentions = read_bouts(rounds[-1].select("url")).select(
             "opponent_url", "opponent_name", F.struct("page_url", "row_pos").alias("m")
         )
         linked = (
@@ -237,4 +252,7 @@ def discover_limited(roster: DataFrame, bouts: DataFrame, limit: int) -> Discove
         if nxt.isEmpty():
             break
         rounds.append(nxt)
+    else:
+        # Enough athletes are registered, but the last pages are visited too.
+        read_bouts(rounds[-1].select("url"))
     return Discovery(_union(rounds), len(rounds) - 1, True)

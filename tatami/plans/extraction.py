@@ -13,6 +13,7 @@ Steps, all distributed:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -33,7 +34,7 @@ from tatami.operators.resolve import (
     visited_bouts,
 )
 from tatami.sources.snapshot import write_snapshot
-from tatami.sources.storage import checkpointed, new_run_id
+from tatami.sources.storage import checkpointed, new_run_id, stored
 from tatami.sources.tables import Tables
 
 
@@ -112,6 +113,22 @@ def crawl_parsed(roster_pages: DataFrame, record_rows: DataFrame, base_url: str)
     return Crawl(roster=roster, record_rows=record_rows, bouts=bouts, discovery=found)
 
 
+def _trial_crawl(roster_pages: DataFrame, athlete_pages: DataFrame, base_url: str, table_class: str, limit: int) -> Crawl:
+    """A crawl that looks up and parses the pages of each round instead of parsing all."""
+    roster = checkpointed(extract_roster(roster_pages, base_url))
+    parsed = []
+
+    def read_bouts(urls: DataFrame) -> DataFrame:
+        # Stored, the URLs have a known size, and Spark does not shuffle page bodies to find a few.
+        pages = athlete_pages.join(stored(urls, "visits"), "url", "left_semi")
+        parsed.append(checkpointed(parsed_record_rows(pages, table_class)))
+        return bout_rows(parsed[-1], base_url)
+
+    found = discover_limited(roster, read_bouts, limit)
+    record_rows = reduce(DataFrame.unionByName, parsed)
+    return Crawl(roster=roster, record_rows=record_rows, bouts=bout_rows(record_rows, base_url), discovery=found)
+
+
 def crawl(
     roster_pages: DataFrame,
     athlete_pages: DataFrame,
@@ -127,17 +144,16 @@ def crawl(
     there and a repeated call resumes after the last round without parsing again;
     ``rounds_this_run`` bounds the rounds one call runs.
     With ``limit`` (a trial run) only athletes among the first ``limit`` registered are
-    visited; every athlete found is still kept.
+    visited and only their pages are parsed; every athlete found is still kept.
     """
-    if state_folder and limit is None:
+    if limit is not None:
+        return _trial_crawl(roster_pages, athlete_pages, base_url, table_class, limit)
+    if state_folder:
         roster, record_rows, bouts = _committed_parse(
             roster_pages, athlete_pages, base_url, table_class, state_folder
         )
     else:
         roster, record_rows, bouts = parse_sources(roster_pages, athlete_pages, base_url, table_class)
-    if limit is not None:
-        found = discover_limited(roster, bouts, limit)
-        return Crawl(roster=roster, record_rows=record_rows, bouts=bouts, discovery=found)
     log = RoundLog(roster.sparkSession, state_folder) if state_folder else None
     links = bouts.select("page_url", "opponent_url")
     found = discover(roster.select("url"), links, log=log, rounds_this_run=rounds_this_run)

@@ -1,6 +1,8 @@
 """Breadth-first discovery on small made-up link graphs."""
 
-from tatami.operators.discover import RoundLog, discover
+from pyspark.sql import functions as F
+
+from tatami.operators.discover import RoundLog, discover, not_reached
 from tatami.operators.ids import dense_ids
 
 
@@ -39,6 +41,22 @@ def test_a_page_with_many_links_is_spread_over_salts(spark):
     assert len(depths) == 502 and depths["deep"] == 2
 
 
+def test_a_few_urls_are_looked_up_without_shuffling_the_reached_ones(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        reached = spark.range(50_000).select(F.concat(F.lit("p"), F.col("id").cast("string")).alias("url"))
+        found = _seeds(spark, ["p7", "new", "p49999"]).persist()
+        found.count()
+        fresh = not_reached(found, reached)
+        assert [r["url"] for r in fresh.collect()] == ["new"]
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin [url" in plan.split("LeftSemi")[0].splitlines()[-1]
+        found.unpersist()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_resumed_discovery_matches_one_run(spark, scratch):
     edges = _edges(spark, [(str(i), str(i + 1)) for i in range(5)] + [("2", "9")])
     whole = _depths(discover(_seeds(spark, ["0"]), edges))

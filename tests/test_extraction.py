@@ -243,6 +243,8 @@ def test_limit_one_keeps_both_roster_athletes(spark, handmade):
     rp, ap, _ = handmade
     got = plan.crawl(rp, ap, BASE, limit=1)
     assert [r["url"] for r in got.reached.collect()] == [BASE + "/?p=1"]
+    # The other saved pages are not even parsed.
+    assert {r["page_url"] for r in got.record_rows.collect()} == {BASE + "/?p=1"}
     built = plan.build_tables(got)
     kinds = [r["kind"] for r in built.athletes.collect()]
     assert kinds.count("roster") == 3
