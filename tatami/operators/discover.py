@@ -27,12 +27,11 @@ from functools import reduce
 from itertools import count
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tatami.operators.ids import dense_ids
-from tatami.sources.storage import checkpointed, new_run_id
+from tatami.sources.storage import checkpointed, commit_records, new_run_id
 
 
 def link_edges(bouts: DataFrame) -> DataFrame:
@@ -66,10 +65,8 @@ class RoundLog:
         self.folder = folder.rstrip("/")
 
     def _commits(self) -> list:
-        try:
-            rows = self.spark.read.parquet(f"{self.folder}/commits/*").collect()
-        except AnalysisException:
-            return []
+        records = commit_records(self.spark, f"{self.folder}/commits")
+        rows = records.collect() if records is not None else []
         first: dict[int, object] = {}
         for r in sorted(rows, key=lambda r: (r["round"], r["committed_at"])):
             first.setdefault(r["round"], r)

@@ -15,7 +15,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +33,7 @@ from tatami.operators.resolve import (
     visited_bouts,
 )
 from tatami.sources.snapshot import write_snapshot
-from tatami.sources.storage import checkpointed, new_run_id, stored
+from tatami.sources.storage import checkpointed, commit_records, new_run_id, stored
 from tatami.sources.tables import Tables
 
 
@@ -68,6 +67,15 @@ def parse_sources(
     return roster, record_rows, bouts
 
 
+def _input_mark(roster_pages: DataFrame, athlete_pages: DataFrame, *settings: str) -> str:
+    """A text that tells one crawl's input from another's, from all columns of the pages but their bodies."""
+    marks = []
+    for pages in (roster_pages, athlete_pages):
+        told = F.xxhash64(*[c for c in pages.columns if c != "html"]).cast("decimal(38,0)")
+        marks += pages.agg(F.count(F.lit(1)), F.coalesce(F.sum(told), F.lit(0))).first()
+    return " ".join(map(str, [*marks, *settings]))
+
+
 def _committed_parse(
     roster_pages: DataFrame,
     athlete_pages: DataFrame,
@@ -78,21 +86,23 @@ def _committed_parse(
     """:func:`parse_sources` whose results are kept in the crawl's state folder.
 
     The first run parses and commits the roster and record rows; a resumed run reads them
-    back instead of parsing the pages again.
+    back instead of parsing the pages again. A folder that holds the state of a crawl over
+    other pages is refused.
     """
     spark = roster_pages.sparkSession
     folder = f"{state_folder.rstrip('/')}/parsed"
-    try:
-        done = spark.read.parquet(f"{folder}/_commits/*").orderBy("attempt").limit(1).collect()
-    except AnalysisException:
-        done = []
+    mark = _input_mark(roster_pages, athlete_pages, base_url, table_class)
+    records = commit_records(spark, f"{folder}/_commits")
+    done = records.orderBy("attempt").limit(1).collect() if records is not None else []
     if done:
+        if done[0]["input"] != mark:
+            raise ValueError(f"{state_folder} holds the state of a crawl over other pages")
         attempt = done[0]["attempt"]
     else:
         attempt = new_run_id()
         extract_roster(roster_pages, base_url).write.parquet(f"{folder}/{attempt}/roster")
         parsed_record_rows(athlete_pages, table_class).write.parquet(f"{folder}/{attempt}/record_rows")
-        spark.createDataFrame([(attempt,)], "attempt STRING").coalesce(1).write.parquet(
+        spark.createDataFrame([(attempt, mark)], "attempt STRING, input STRING").coalesce(1).write.parquet(
             f"{folder}/_commits/{attempt}"
         )
     roster = spark.read.parquet(f"{folder}/{attempt}/roster")

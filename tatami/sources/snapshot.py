@@ -18,13 +18,12 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tatami.operators.evolve import FirstVersionTables, upgrade
 from tatami.schemas import SNAPSHOT_COLUMNS
-from tatami.sources.storage import new_run_id
+from tatami.sources.storage import commit_records, new_run_id
 from tatami.sources.tables import Tables
 
 # Snapshot tables in the order they are written.
@@ -147,9 +146,8 @@ def read_any_version(spark: SparkSession, root: str, name: str) -> Tables | Firs
 
 def current_version(spark: SparkSession, root: str, name: str) -> tuple[str, str] | None:
     """``(version_folder, format)`` of the newest committed version of ``name``, or None."""
-    try:
-        commits = spark.read.parquet(f"{snapshot_folder(root, name)}/_commits/*")
-    except AnalysisException:
+    commits = commit_records(spark, f"{snapshot_folder(root, name)}/_commits")
+    if commits is None:
         return None
     latest = commits.orderBy(F.col("version").desc()).select("version", "format").limit(1).collect()
     if not latest:
@@ -158,11 +156,16 @@ def current_version(spark: SparkSession, root: str, name: str) -> tuple[str, str
 
 
 def _conformed(df: DataFrame, table: str) -> DataFrame:
-    """Bind columns by name and give ids integer type and year text type, whatever stored."""
+    """Bind columns by name and give ids integer type and year text type, whatever stored.
+
+    An id that is no integer stops the read, since a row without its id would lose its link unnoticed.
+    """
     cols = []
     for c in SNAPSHOT_COLUMNS[table]:
         if c in ("id", "match_id", "athlete_id"):
-            cols.append(F.col(c).cast("string").try_cast("long").alias(c))
+            text = F.col(c).cast("string")
+            refused = F.raise_error(F.concat(F.lit(f"{table}.{c} is no integer: "), text)).cast("long")
+            cols.append(F.when(text.isNotNull(), F.coalesce(text.try_cast("long"), refused)).alias(c))
         else:
             cols.append(F.col(c).cast("string").alias(c))
     return df.select(*cols)

@@ -13,6 +13,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -56,6 +57,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
         kept.unpersist()
 
 
+def commit_records(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The one-row tables that mark finished work under ``folder``, or None while there are none.
+
+    Any other trouble, such as a missing permission, is raised and not taken for an empty folder.
+    """
+    try:
+        return spark.read.parquet(f"{folder}/*")
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def new_run_id() -> str:
     """A sortable, unique name for one run: UTC time to the microsecond plus a random part."""
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]

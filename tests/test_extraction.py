@@ -212,6 +212,8 @@ def test_resume_gives_same_result(spark, scratch, handmade):
     assert perf == want["performance"]
     again = plan.crawl(rp, ap, BASE, state_folder=state)
     assert again.discovery.complete and again.reached.count() == len(want["depth"])
+    with pytest.raises(ValueError, match="other pages"):
+        plan.crawl(rp, ap.limit(1), BASE, state_folder=state)
 
 
 @pytest.mark.parametrize("limit", [1, 2, 4, 7, 12, 60])

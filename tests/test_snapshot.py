@@ -60,6 +60,16 @@ def test_csv_binds_columns_by_header(spark, scratch):
     _same(back.performance, perf)
 
 
+def test_ids_that_are_no_integers_stop_the_load(spark, scratch):
+    """A made-up fault: one result names its athlete by a word."""
+    t = _odd_tables(spark)
+    spoilt = t.performance.withColumn("athlete_id", F.when(F.col("match_id") == 2, "three").otherwise(F.col("athlete_id").cast("string")))
+    snapshot.write_csv_snapshot(t._replace(performance=spoilt), f"{scratch}/spoilt", "june")
+    with pytest.raises(Exception, match="performance.athlete_id is no integer: three"):
+        load_snapshot(snapshot.read_snapshot(spark, f"{scratch}/spoilt", "june"), f"{scratch}/spoilt-target")
+    assert snapshot.current_version(spark, f"{scratch}/spoilt-target", "published") is None
+
+
 def test_named_snapshots_are_independent_and_replaced_whole(spark, scratch):
     t = _odd_tables(spark)
     root = os.path.join(scratch, "named")
