@@ -317,6 +317,7 @@ def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
     are null, its rows stay.
     """
     groups = near_duplicates(docs, words, percent, id_column)
-    kept = groups.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("__kept")).distinct()
-    kept = small_side(saved(kept, "kept"), 2_000_000)
-    return docs.join(kept, F.col(id_column).eqNullSafe(F.col("__kept")), "left_semi")
+    # Few rows are left out and most stay, so the ids left out are the shorter list to look up.
+    stays = F.bool_or(F.col(id_column).eqNullSafe(F.col("component_id")))
+    dropped = groups.groupBy(F.col(id_column).alias("__dropped")).agg(stays.alias("stays")).where("NOT stays").select("__dropped")
+    return docs.join(small_side(saved(dropped, "dropped")), F.col(id_column).eqNullSafe(F.col("__dropped")), "left_anti")

@@ -14,8 +14,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tatami.llm import bpe, language, toxicity
-from tatami.llm.common import labelled_sample
+from tatami.llm import bpe, language, ngram_join, toxicity
+from tatami.llm.common import labelled_sample, small_side
 from tatami.llm.decontaminate import contaminated, without_contaminated
 from tatami.llm.licenses import TEMPLATES, scan_licenses
 from tatami.llm.lines import drop_boilerplate
@@ -117,6 +117,24 @@ def test_one_of_each_keeps_whole_rows(spark):
     assert sorted(r["doc_id"] for r in one_of_each(docs).select(docs.columns).collect()) == [0, 2, 3, 4]
 
 
+def test_only_the_rows_left_out_are_looked_up(spark, monkeypatch):
+    """The driver holds the list that is looked up, so it must not be that of nearly all documents."""
+    listed = []
+    monkeypatch.setattr(ngram_join, "small_side", lambda df: listed.append(df.count()) or small_side(df))
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = frame(spark, [text, text + " end", *(f"other words {i}" for i in range(20))])
+    assert one_of_each(docs).count() == 21
+    assert listed[-1] == 1
+
+
+def test_long_lists_are_never_broadcast(spark):
+    ids = spark.range(50)
+    for most, broadcast in ((50, True), (49, False)):
+        joined = ids.join(small_side(spark.range(50), most), "id")
+        assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == broadcast
+        assert joined.count() == 50
+
+
 def test_nearest_vectors_are_found(spark):
     random_ = np.random.default_rng(0)
     vectors = random_.normal(size=(3000, 16)).astype(np.float32).astype(float)
