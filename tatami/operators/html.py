@@ -48,8 +48,10 @@ _ARROW_PARSED = pa.schema(
 )
 
 
-# Largest number of table rows sent back to Spark in one Arrow batch.
-OUTPUT_ROWS_PER_BATCH = 20_000
+# Pages turned into Python texts at once, and table rows after which they go back to Spark. Both keep a
+# worker's memory the same whether its task has few pages or many.
+PAGES_AT_ONCE = 64
+OUTPUT_ROWS_PER_BATCH = 2_000
 
 
 def _parser(table_class: str | None):
@@ -66,7 +68,8 @@ def _parser(table_class: str | None):
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out_url, out_pos, out_cells, out_state = [], [], [], []
-        for page_batch in batches:
+        lots = (b.slice(start, PAGES_AT_ONCE) for b in batches for start in range(0, b.num_rows, PAGES_AT_ONCE))
+        for page_batch in lots:
             urls = page_batch.column("url").to_pylist()
             htmls = page_batch.column("html").to_pylist()
             for url, html in zip(urls, htmls):
