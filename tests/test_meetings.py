@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from tatami.operators.meetings import head_to_head, medal_table
+from tatami.plans import ratings
 from tatami.plans.ratings import athlete_ratings
+from tatami.sources.storage import stored
 from tatami.sources.tables import Tables, read_tables
 
 
@@ -95,6 +97,15 @@ def test_ratings_without_matches_or_athletes(spark):
     assert athlete_ratings(alone._replace(athlete=alone.athlete.filter("false"))).count() == 0
 
 
+def test_rating_rounds_store_numbers_of_athletes_with_votes_only(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(ratings, "stored", lambda df, purpose: rounds.append(df) or stored(df, purpose) if purpose == "ratings" else stored(df, purpose))
+    found = athlete_ratings(tables(spark, ATHLETES, [10], [(10, 1, "W"), (10, 2, "L")]))
+    assert {r["id"] for r in found.collect()} == {1, 2, 3}
+    assert {tuple(t for _, t in df.dtypes) for df in rounds} == {("bigint", "double", "double")}
+    assert {r["id"] for r in rounds[0].collect()} == {1, 2}
+
+
 def test_a_circle_of_losses_ends(spark):
     """Everyone beats the next one: votes go round in a circle, and all are equal."""
     pick = random.Random(1)
