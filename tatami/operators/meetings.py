@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tatami.functions import is_win
-from tatami.operators.joins import profiled_athletes
+from tatami.operators.joins import hot_key_join, profiled_athletes
 from tatami.sources.tables import Tables
 
 
@@ -19,13 +19,13 @@ def match_sides(tables: Tables) -> DataFrame:
     """``match_id, athlete_id, won, lost``: each profiled athlete of each known match, once.
 
     won and lost tell whether any of the athlete's rows in the match has that result. Athletes
-    without a profile go first, and with them the stub that holds a large share of all rows, so
-    what is shuffled is spread evenly over the matches.
+    without a profile go first. The stub among them that holds a large share of all rows is split
+    over many tasks until then; what is left is spread evenly over the matches.
     """
     profiled = profiled_names(tables.athlete).select(F.col("id").alias("athlete_id"))
     known = tables.match.filter(F.col("id").isNotNull()).select(F.col("id").alias("match_id")).distinct()
     return (
-        tables.performance.join(profiled, "athlete_id", "left_semi")
+        hot_key_join(tables.performance.select("match_id", "athlete_id", "result"), profiled, "athlete_id")
         .groupBy("match_id", "athlete_id")
         .agg(F.max(is_win("result")).alias("won"), F.max(F.col("result").eqNullSafe("L")).alias("lost"))
         .join(known, "match_id", "left_semi")

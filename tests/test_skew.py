@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tatami.operators import joins
+from tatami.operators.meetings import match_sides
 from tatami.plans import reports
 from tatami.sources.tables import Tables
 
@@ -119,3 +120,10 @@ def test_reports_combine_the_hot_athlete_before_the_shuffle(spark, skewed_conf):
     assert rows[2]["total_matches"] == want
     plan = rec._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
+
+
+@pytest.mark.parametrize("find", [match_sides])
+def test_rows_of_the_hot_athlete_are_split_until_they_are_left_out(spark, skewed_conf, find):
+    found = find(_skewed_tables(spark))
+    assert found.count() == 20_000
+    assert "_salt" in found._jdf.queryExecution().executedPlan().toString()
