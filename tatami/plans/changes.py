@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tatami.operators.evolve import FirstVersionTables
+from tatami.operators.joins import hot_key_join
 from tatami.sources.snapshot import read_any_version
 from tatami.sources.tables import Tables
 
@@ -27,9 +28,9 @@ def results_by_url(tables: Tables | FirstVersionTables) -> DataFrame:
     """Distinct ``url, match_id, result`` over matches that the snapshot has.
 
     Stubs have no URL, so the one that holds a large share of all rows is left out before the shuffle
-    on the match id.
+    on the match id. Until then its rows are split over many tasks.
     """
-    results = tables.performance.join(athlete_urls(tables), "athlete_id").select("url", "match_id", "result")
+    results = hot_key_join(tables.performance, athlete_urls(tables), "athlete_id").select("url", "match_id", "result")
     known = tables.match.select(F.col("id").alias("match_id"))
     return results.join(known, "match_id", "left_semi").distinct()
 

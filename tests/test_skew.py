@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tatami.operators import joins
 from tatami.operators.meetings import match_sides
 from tatami.plans import reports
+from tatami.plans.changes import results_by_url
 from tatami.sources.tables import Tables
 
 SKEW_CONF = {
@@ -122,7 +123,7 @@ def test_reports_combine_the_hot_athlete_before_the_shuffle(spark, skewed_conf):
     assert "partial_count" in plan
 
 
-@pytest.mark.parametrize("find", [match_sides])
+@pytest.mark.parametrize("find", [match_sides, results_by_url])
 def test_rows_of_the_hot_athlete_are_split_until_they_are_left_out(spark, skewed_conf, find):
     found = find(_skewed_tables(spark))
     assert found.count() == 20_000
