@@ -19,6 +19,7 @@ Two documents link when their sets of distinct n-grams have a Jaccard similarity
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -168,14 +169,24 @@ def _plausible_ties(percent: int):
     return run
 
 
-def shared_parts(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
-    """For every part that several sets have, the numbers of these sets; the largest come first."""
+def shared_parts(sets: list[np.ndarray], percent: int) -> Iterator[np.ndarray]:
+    """For every part that several sets have, the numbers of these sets; the largest come first.
+
+    Long sets have thousands of parts, most of them shared with no other set, so only the part at
+    hand becomes an array of its own.
+    """
     signatures = [part_signatures(s, percent) for s in sets]
-    parts, owners = flat(signatures, np.uint64), np.repeat(np.arange(len(sets)), [len(x) for x in signatures])
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(x) for x in signatures])
+    parts = flat(signatures, np.uint64)
+    del signatures
     order = np.argsort(parts, kind="stable")
-    edges = np.flatnonzero(np.diff(parts[order])) + 1
-    lots = [np.unique(x) for x in np.split(owners[order], edges) if len(x) > 1]
-    return sorted(lots, key=len, reverse=True)
+    owners, parts = owners[order], parts[order]
+    starts = np.flatnonzero(np.concatenate(([True], parts[1:] != parts[:-1])))
+    widths = np.diff(starts, append=len(parts))
+    starts, widths = starts[widths > 1], widths[widths > 1]
+    del order, parts
+    for k in np.argsort(-widths, kind="stable"):
+        yield np.unique(owners[starts[k] : starts[k] + widths[k]])
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -20,7 +21,7 @@ from tatami.llm.decontaminate import contaminated, without_contaminated
 from tatami.llm.licenses import TEMPLATES, scan_licenses
 from tatami.llm.lines import drop_boilerplate
 from tatami.llm.nearest import nearest
-from tatami.llm.ngram_join import group_counts, near_duplicates, one_of_each, part_signatures, plausible_pairs, similar
+from tatami.llm.ngram_join import group_counts, near_duplicates, one_of_each, part_signatures, plausible_pairs, shared_parts, similar
 from tatami.llm.repeats import remove_repeats, repeated_starts
 from tatami.llm.scoring import ORDER, score_texts
 
@@ -374,3 +375,19 @@ def test_points_tie_whatever_may_link():
             for b in range(a):
                 assert lots[a] != lots[b] or not similar(sets[a], sets[b], 80) or root[a] == root[b]
     assert plausible_pairs(lots[:0], points[:0], sizes[:0], 80).shape == (0, 2)
+
+
+def test_parts_of_a_single_set_take_little_memory():
+    """Long sets that share hardly a part: the parts are held as numbers, not as an array each."""
+    rand = np.random.default_rng(1)
+    sets = [np.unique(rand.integers(0, 2**63, 2000).astype(np.uint64)) for _ in range(60)]
+    sets += sets[:2]
+    parts = sum(len(part_signatures(s, 80)) for s in sets)
+    tracemalloc.start()
+    try:
+        found = [lot.tolist() for lot in shared_parts(sets, 80)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert {tuple(lot) for lot in found} == {(0, 60), (1, 61)}
+    assert peak < 100 * parts
