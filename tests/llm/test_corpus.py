@@ -15,7 +15,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tatami.llm import bpe, language, ngram_join, toxicity
+from tatami.llm import bpe, language, ngram_join, repeats, toxicity
 from tatami.llm.common import labelled_sample, small_side
 from tatami.llm.decontaminate import contaminated, without_contaminated
 from tatami.llm.licenses import TEMPLATES, scan_licenses
@@ -73,6 +73,33 @@ def test_repeats_are_removed_as_by_counting_all_strings(spark, texts, bundle_byt
     assert {r["doc_id"]: bytes(r["kept"]) for r in found} == kept
 
 
+def test_frequent_strings_and_copies_are_dealt_to_many_tasks(spark, monkeypatch):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    rows_by_task = {}
+
+    def watched(df, purpose, save=repeats.saved):
+        found = save(df, purpose)
+        rows_by_task[purpose] = [r["count"] for r in found.groupBy(F.input_file_name()).count().collect()]
+        return found
+
+    monkeypatch.setattr(repeats, "saved", watched)
+    # One string starts at nearly every byte of the first texts; the others are copies.
+    texts = ["a" * 1000 + end for end in "bcdefghijklmnopqrstu"] + ["copied word " * 20] * 400
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = remove_repeats(frame(spark, texts), 128).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in found} == {
+        i: t.lstrip("a") if i < 20 else "" for i, t in enumerate(texts)
+    }
+    for counts in (rows_by_task["repeated-pieces"], Counter(r["task"] for r in found).values()):
+        assert max(counts) < 0.4 * sum(counts)
+
+
 def test_tokens_are_those_of_the_public_library(spark, texts):
     ranks = bpe.read_ranks()
     coder = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
